@@ -142,16 +142,14 @@ def top_n_statistics(values: DataFrame, col: str = "cnt") -> DataFrame:
     agg = values.agg(
         F.sum(x).alias("s"), F.sum(x * x).alias("sq"), F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")
     )
-    n = F.col("n").cast("decimal(38,0)")
     mean = F.expr("s div n")
-    dev = F.col("sq") - F.lit(2) * F.col("mean") * F.col("s") + n * F.col("mean") * F.col("mean")
     withmean = agg.withColumn("mean", F.when(F.col("n") > 0, mean))
     return withmean.select(
         F.col("mean").cast("bigint").alias("mean"),
         F.col("s").cast("bigint").alias("sum"),
         F.col("lo").cast("bigint").alias("min"),
         F.col("hi").cast("bigint").alias("max"),
-        F.when(F.col("n") > 0, F.expr("cast(({dev}) as decimal(38,0)) div n".format(dev="sq - 2 * mean * s + n * mean * mean")))
+        F.when(F.col("n") > 0, F.expr("cast(sq - 2 * mean * s + n * mean * mean as decimal(38,0)) div n"))
         .cast("bigint")
         .alias("var"),
     )

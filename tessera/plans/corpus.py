@@ -7,7 +7,6 @@ positions, the tuple-line output, and the top-N with ties to the larger word.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import words
 from tessera.plans.common import output_dir, positioned, stop_words

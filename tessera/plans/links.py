@@ -7,7 +7,6 @@ never contribute ids. The jobs that publish output also quarantine the malformed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import links
 from tessera.plans.common import output_dir, positioned

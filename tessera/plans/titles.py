@@ -7,7 +7,6 @@ lowercased; stop words are the ``batch`` list of ``stop_words``, compared exactl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.text import BATCH_DELIMITERS, trim_control
 from tessera.operators import sample, sketch, words
