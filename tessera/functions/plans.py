@@ -24,18 +24,16 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
     """Add a 1-based global position in the given total order.
 
     A window without ``partitionBy`` would move every row into one task. Instead the rows are
-    range-sorted across partitions, each row keeps its index within its partition, the result is
-    checkpointed (so that both passes below see identical partitions), and each partition's offset is
-    the number of rows in the partitions before it: one small row per partition.
+    range-sorted across partitions, each row keeps its index within its partition, and each partition's offset is
+    the number of rows in the partitions before it: one small row per partition. The sorted rows are
+    written once with their partition and row ids, so both passes read the same numbering.
     """
-    from tessera.session import shared_root
-
-    shared_root(df.sparkSession)
-    sorted_df = (
+    sorted_df = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "numbered",
+    )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     from pyspark.sql import Window
 
@@ -49,3 +47,17 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
         *[c for c in df.columns],
     )
     return numbered
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and return a DataFrame reading it.
+
+    This cuts the lineage like a reliable checkpoint and survives the loss of executors, but it
+    computes the plan once: an RDD checkpoint of an uncached plan computes it a second time to
+    write it.
+    """
+    from tessera.session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, "stages", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

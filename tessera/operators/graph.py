@@ -1,6 +1,6 @@
 """Graph loops over ``vertices(id)`` and ``edges(src, dst)`` DataFrames.
 
-Both loops checkpoint every round into the session's shared checkpoint folder, so the plan stays
+Both loops write every round to the session's shared folder (``materialize``), so the plan stays
 one round deep, a lost executor only costs the current round, and size estimates do not compound.
 Only a "did anything change" answer returns to the driver each round. Both raise an error at their
 round limit instead of returning an unsettled answer.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.plans import materialize
 from tessera.session import shared_root
 
 
@@ -36,16 +37,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     centre and a leaf. The centre of a star is then the smallest id of its component.
     """
     shared_root(vertices.sparkSession)
-    e = (
+    canonical = (
         edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint()
     )
+    e = materialize(canonical, "edges")
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)), "star_edges")
     else:
         if not _is_star_forest(e):
             raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
@@ -90,17 +91,17 @@ def shortest_paths(
     """``(id, distance)``: fewest directed edges from ``source``; 0 at the source, null if unreachable.
 
     Breadth-first search that only expands the newest frontier: each round joins the frontier to the
-    edges, removes vertices already reached and checkpoints the new level. The edges are deduplicated,
-    stripped of self-links, hash-partitioned by ``src`` and checkpointed once, so later rounds shuffle
-    only the (usually small) frontier. If ``source`` is not a vertex every distance is null.
+    edges, removes vertices already reached and stores the new level. The edges are deduplicated,
+    stripped of self-links and written once to the shared folder, so every round starts from stored
+    edges; adaptive execution broadcasts the frontier while it is small and shuffles it otherwise. If ``source`` is not a vertex every distance is null.
     ``unreachable`` replaces null, e.g. 2147483647 for the classic sentinel.
     """
     spark = vertices.sparkSession
     shared_root(spark)
     ids = vertices.select("id").distinct()
-    adj = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src").checkpoint()
+    adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency")
     frontier = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("distance"))
-    frontier = frontier.checkpoint()
+    frontier = materialize(frontier, "frontier")
     levels = [frontier]
     depth = 0
     while frontier.limit(1).count() > 0:
@@ -108,13 +109,13 @@ def shortest_paths(
             raise NotConvergedError(f"shortest paths did not settle in {max_rounds} rounds")
         depth += 1
         reached = _union_all(levels).select("id")
-        nxt = (
+        nxt = materialize(
             frontier.join(adj, frontier["id"] == adj["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(reached, "id", "left_anti")
-            .select("id", F.lit(depth).cast("bigint").alias("distance"))
-            .checkpoint()
+            .select("id", F.lit(depth).cast("bigint").alias("distance")),
+            "level",
         )
         levels.append(nxt)
         frontier = nxt

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.plans import materialize
 from tessera.session import shared_root
 
 
@@ -69,7 +70,7 @@ def heavy_hitters(words: DataFrame, support: float = 0.002, error: float = 0.000
         _summaries(col, k), "word string, cnt bigint"
     )
     shared_root(spark)
-    merged = partial.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint()
+    merged = materialize(partial.groupBy("word").agg(F.sum("cnt").alias("cnt")), "merged")
     total = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
     counters = merged.where(F.col("word").isNotNull())
     cut = counters.orderBy(F.col("cnt").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("cnt").alias("m"))

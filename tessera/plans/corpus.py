@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.plans import materialize
 from tessera.operators import words
 from tessera.plans.common import output_dir, positioned, stop_words
 from tessera.session import read_table
@@ -25,7 +26,7 @@ def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spark_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every word and write one ``(word,count)`` line per word."""
-    counts = corpus_counts(spark, data_dir).checkpoint()
+    counts = materialize(corpus_counts(spark, data_dir), "counts")
     write_tuples(counts, output_dir(spark, "spark_word_count_job", out_dir), "word", "cnt")
     return counts
 
@@ -50,21 +51,21 @@ def content_counts(spark: SparkSession, data_dir: str, list_name: str = "batch")
 
 def content_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts without the batch stop words, written as ``word<TAB>count`` lines."""
-    counts = content_counts(spark, data_dir).checkpoint()
+    counts = materialize(content_counts(spark, data_dir), "counts")
     write_key_values(counts, output_dir(spark, "content_word_count_job", out_dir), "word", "cnt")
     return counts
 
 
 def top_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """``(position, word, cnt)``: top ``n`` non-stop words, ties to the larger word; one ordered file."""
-    top = words.top_words(content_counts(spark, data_dir), n, ties="desc").checkpoint()
+    top = materialize(words.top_words(content_counts(spark, data_dir), n, ties="desc"), "top")
     write_key_values(positioned(top), output_dir(spark, "top_count_job", out_dir), "word", "cnt", single_file=True)
     return top
 
 
 def tuple_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(line)``: ``(word,count)`` text of every word count, also written as text files."""
-    lines = corpus_counts(spark, data_dir).select(tuple_line("word", "cnt").alias("line")).checkpoint()
+    lines = materialize(corpus_counts(spark, data_dir).select(tuple_line("word", "cnt").alias("line")), "lines")
     write_lines(lines, "line", output_dir(spark, "tuple_text_export", out_dir))
     return lines
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.plans import materialize
 from tessera.operators import links
 from tessera.plans.common import output_dir, positioned
 from tessera.session import fresh_dir, read_table
@@ -60,7 +61,7 @@ def page_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_pages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(page_id)``: pages with their own line and no incoming link, written one id per line."""
     quarantine(spark, data_dir, "orphan_pages_job")
-    orphans = links.orphan_pages(pages(spark, data_dir)).checkpoint()
+    orphans = materialize(links.orphan_pages(pages(spark, data_dir)), "orphans")
     write_key_values(orphans, output_dir(spark, "orphan_pages_job", out_dir), "page_id")
     return orphans
 
@@ -68,7 +69,7 @@ def orphan_pages_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def top_popular_links_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """``(position, page_id, in_links)``: the ``n`` most linked pages, ties to the larger id; one file."""
     quarantine(spark, data_dir, "top_popular_links_job")
-    top = links.top_linked_pages(links.in_degree(pages(spark, data_dir)), n).checkpoint()
+    top = materialize(links.top_linked_pages(links.in_degree(pages(spark, data_dir)), n), "top")
     out = output_dir(spark, "top_popular_links_job", out_dir)
     write_key_values(positioned(top), out, "page_id", "in_links", single_file=True)
     return top
@@ -83,7 +84,7 @@ def popularity_league_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Written as ``page<TAB>rank`` lines ordered by in-links, then page id.
     """
-    ranked = links.popularity_league(pages(spark, data_dir), league(spark, data_dir)).checkpoint()
+    ranked = materialize(links.popularity_league(pages(spark, data_dir), league(spark, data_dir)), "ranked")
     ordered = ranked.orderBy("in_links", "page_id").coalesce(1)
     write_key_values(ordered, output_dir(spark, "popularity_league_job", out_dir), "page_id", "rank", single_file=True)
     return ranked.select("page_id", "rank")

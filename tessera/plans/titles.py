@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.plans import materialize
 from tessera.functions.text import BATCH_DELIMITERS, trim_control
 from tessera.operators import sample, sketch, words
 from tessera.plans.common import output_dir, positioned, stop_words
@@ -62,10 +63,10 @@ def title_count_job(
 ) -> DataFrame:
     """Count every non-stop title word and write ``word<TAB>count`` lines.
 
-    The stop list and the delimiter set are run-time parameters. The counts are checkpointed once, so
+    The stop list and the delimiter set are run-time parameters. The counts are stored once, so
     writing them and returning them do not count twice.
     """
-    counts = title_counts(spark, data_dir, delimiters, list_name).checkpoint()
+    counts = materialize(title_counts(spark, data_dir, delimiters, list_name), "counts")
     write_key_values(counts, output_dir(spark, "title_count_job", out_dir), "word", "cnt")
     return counts
 
@@ -80,7 +81,7 @@ def title_count_custom_delimiters(
 def top_titles_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """``(position, word, cnt)``: the ``n`` most frequent non-stop words, ties to the larger word,
     written as one ordered ``word<TAB>count`` file."""
-    top = words.top_words(title_counts(spark, data_dir), n, ties="desc").checkpoint()
+    top = materialize(words.top_words(title_counts(spark, data_dir), n, ties="desc"), "top")
     write_key_values(positioned(top), output_dir(spark, "top_titles_job", out_dir), "word", "cnt", single_file=True)
     return top
 
@@ -88,7 +89,7 @@ def top_titles_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def top_title_statistics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """``(mean, sum, min, max, var)`` of the top ``n`` title counts, written as five labelled lines."""
     top = words.top_words(title_counts(spark, data_dir), n, ties="desc")
-    stats = words.top_n_statistics(top).checkpoint()
+    stats = materialize(words.top_n_statistics(top), "stats")
     write_lines(words.statistics_lines(stats), "line", output_dir(spark, "top_title_statistics_job", out_dir), True)
     return stats
 

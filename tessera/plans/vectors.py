@@ -1,7 +1,7 @@
 """Model jobs over the CSV vector files (tables ``spec_lines`` and ``labeled_lines``).
 
-Parsed vectors are checkpointed before a model is fitted: the fits pass over the data many times,
-and the checkpoint keeps them from re-parsing text on every pass.
+Parsed vectors are written once to the shared folder before a model is fitted: the fits pass over
+the data many times, and the stored copy keeps them from re-parsing text on every pass.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.plans import materialize
 from tessera.operators import ml
 from tessera.plans.common import output_dir
 from tessera.session import fresh_dir, read_table
@@ -44,7 +45,7 @@ def _quarantine(spark: SparkSession, data_dir: str, job: str) -> None:
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_named_vectors(spark, data_dir).checkpoint()
+    return materialize(parse_named_vectors(spark, data_dir), "parsed")
 
 
 def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 100, seed: int = 0):
@@ -56,7 +57,7 @@ def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
 def kmeans_cars_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
     """``(cluster, names)``: k-means groups of the spec vectors, written as ``(cluster,[a, b])`` lines."""
     _quarantine(spark, data_dir, "kmeans_cars_job")
-    groups = ml.cluster_members(kmeans_assignments(spark, data_dir, k)).checkpoint()
+    groups = materialize(ml.cluster_members(kmeans_assignments(spark, data_dir, k)), "groups")
     write_lines(groups, tuple_line("cluster", list_text("names")), output_dir(spark, "kmeans_cars_job", out_dir))
     return groups
 
@@ -85,7 +86,7 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
 
 
 def _forest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_labeled_vectors(spark, data_dir).checkpoint()
+    parsed = materialize(parse_labeled_vectors(spark, data_dir), "parsed")
     return parsed.where(F.col("set_name") == "train"), parsed.where(F.col("set_name") == "test")
 
 
@@ -97,7 +98,7 @@ def random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     _quarantine(spark, data_dir, "random_forest_job")
     train, test = _forest_inputs(spark, data_dir)
     model = ml.forest_fit(train)
-    pred = ml.forest_predict(test, model, "hard").select("line_no", "prediction", "features").checkpoint()
+    pred = materialize(ml.forest_predict(test, model, "hard").select("line_no", "prediction", "features"), "pred")
     write_lines(pred, tuple_line("prediction", list_text("features", ",")), output_dir(spark, "random_forest_job", out_dir))
     return pred
 

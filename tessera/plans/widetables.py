@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.plans import materialize
 from tessera.operators import widetable as wt
 from tessera.session import fresh_dir, read_table
 
@@ -51,9 +52,9 @@ def ensure_all(spark: SparkSession, database: str, families: DataFrame) -> None:
 def load_all(spark: SparkSession, database: str, puts: DataFrame, families: DataFrame, quarantine: str) -> DataFrame:
     """Validate the put log once, quarantine the rejected puts, append the accepted cells per table.
 
-    Returns the validated log (checkpointed). Rerunning stores nothing new.
+    Returns the validated log (stored once). Rerunning stores nothing new.
     """
-    checked = wt.validate_puts(puts, families).checkpoint()
+    checked = materialize(wt.validate_puts(puts, families), "checked")
     wt.rejected_puts(checked).write.mode("overwrite").parquet(quarantine)
     ok = wt.accepted_cells(checked)
     for name in sorted(_families_by_table(families)):

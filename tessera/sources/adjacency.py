@@ -18,8 +18,12 @@ from tessera.functions.text import trim_blanks
 
 log = logging.getLogger(__name__)
 
-ID = "[0-9]{1,18}"
-VALID_LINE = f"^{ID}:?( +{ID})*$"
+# Shape of a valid trimmed line: digits, an optional colon, then (after a space) only digits and spaces.
+# Together with "no run of 19 digits" this is "an id, optional colon, then ids separated by runs of
+# spaces, each id 1 to 18 digits", checked without repeated groups, so very long lines cannot
+# exhaust the regex engine's stack.
+LINE_SHAPE = "^[0-9]+:?( [ 0-9]*)?$"
+ID_TOO_LONG = "[0-9]{19}"
 
 
 def classify_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -29,28 +33,19 @@ def classify_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     duplicates and self-links.
     """
     t = trim_blanks(line_col)
-    with_trim = lines.withColumn("_t", t)
-    status = (
-        F.when(F.col("_t") == "", F.lit("blank"))
-        .when(F.col("_t").rlike(VALID_LINE), F.lit("valid"))
-        .otherwise(F.lit("invalid"))
-    )
+    ok = t.rlike(LINE_SHAPE) & ~t.rlike(ID_TOO_LONG)
+    status = F.when(t == "", F.lit("blank")).when(ok, F.lit("valid")).otherwise(F.lit("invalid"))
+    classified = lines.select("*", t.alias("_t")).select("*", status.alias("status"))
+    # Split at runs of spaces; the head keeps its optional colon. Array casts stay inside generated code.
     toks = F.split(F.col("_t"), " +")
     valid = F.col("status") == "valid"
-    return (
-        with_trim.withColumn("status", status)
-        .withColumn(
-            "page_id",
-            F.when(valid, F.regexp_extract("_t", f"^({ID})", 1).cast("bigint")),
-        )
-        .withColumn(
-            "targets",
-            F.when(
-                valid,
-                F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))), lambda x: x.cast("bigint")),
-            ),
-        )
-        .drop("_t")
+    head = F.regexp_replace(toks.getItem(0), ":", "")
+    rest = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
+    return classified.select(
+        *lines.columns,
+        "status",
+        F.when(valid, head.cast("bigint")).alias("page_id"),
+        F.when(valid, rest.cast("array<bigint>")).alias("targets"),
     )
 
 

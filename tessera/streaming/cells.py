@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.plans import materialize
 from tessera.operators import widetable as wt
 
 CELL_PUTS_SCHEMA = (
@@ -37,10 +38,10 @@ def start_cell_upsert(
     """
     spark = puts.sparkSession
     tables = sorted({r["table_name"] for r in families.select("table_name").distinct().collect()})
-    fams = families.select("table_name", "family").distinct().checkpoint()
+    fams = materialize(families.select("table_name", "family").distinct(), "fams")
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        checked = wt.validate_puts(df, fams).checkpoint()
+        checked = materialize(wt.validate_puts(df, fams), "checked")
         wt.rejected_puts(checked).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         ok = wt.accepted_cells(checked)
         for t in tables:

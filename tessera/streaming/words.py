@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tessera.functions.plans import materialize
 from tessera.functions.text import trim_control
 from tessera.operators.words import remove_stop_words, split_words
 
@@ -133,9 +134,9 @@ def start_top_words(
     spark = counts.sparkSession
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        updates = df.select("word", "cnt").checkpoint()
+        updates = materialize(df.select("word", "cnt"), "updates")
         write_batch(updates, f"{out}/counts", batch_id)
-        top = merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n).checkpoint()
+        top = materialize(merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n), "top")
         write_batch(top, f"{out}/top", batch_id)
         write_batch(report_line(top), f"{out}/report", batch_id)
 
