@@ -1,7 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
 - ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``); the relative standard error is a
-  parameter, the registers are merged across tasks, and no word list is ever built.
+  parameter, the registers are merged across tasks, and no word list is ever built. The default
+  ``rsd=0.007`` gives 2^15 registers, a standard error of about 0.57%, so a 2% bound is 3.5 standard
+  errors away.
 - ``heavy_hitters``: mergeable Misra-Gries summaries. Each task reduces its words to at most ``k``
   counters (pandas inside the task, fed by Arrow batches); the summaries are summed per word in one
   shuffle and reduced once more. Every estimate is an undercount by at most ``T / (k + 1)`` where
@@ -22,7 +24,7 @@ from tessera.functions.plans import materialize
 from tessera.session import shared_root
 
 
-def approx_distinct(df: DataFrame, col: str = "word", rsd: float = 0.005, out: str = "words") -> DataFrame:
+def approx_distinct(df: DataFrame, col: str = "word", rsd: float = 0.007, out: str = "words") -> DataFrame:
     """One row: the estimated number of distinct values of ``col`` (as a double)."""
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
 

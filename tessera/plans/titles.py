@@ -94,7 +94,7 @@ def top_title_statistics_job(spark: SparkSession, data_dir: str, out_dir: str |
     return stats
 
 
-def approx_distinct_title_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_title_words(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
     """``(words)``: HyperLogLog estimate of the number of distinct non-stop title words."""
     ws = words.remove_stop_words(
         words.normalize_words(words.tokenize(titles(spark, data_dir), "text")), stop_words(spark, data_dir, "batch")

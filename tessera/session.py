@@ -53,6 +53,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True):
+    """Read one Parquet table of a data folder.
+
+    A table stored as fewer splits than the cluster has cores (one small file, say) is spread over
+    all cores with a round-robin repartition, so per-row work such as tokenizing runs in parallel.
+    Large tables already have more splits than cores and are read as they are, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
