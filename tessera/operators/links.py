@@ -67,11 +67,21 @@ def member_in_degree(pages: DataFrame, members: DataFrame, col: str = "page_id")
 def popularity_league(pages: DataFrame, members: DataFrame, col: str = "page_id") -> DataFrame:
     """``(page_id, in_links, rank)``: rank is the number of members with strictly fewer incoming links.
 
-    Equal counts share a rank and gaps follow. The window runs over the member rows only (a league is
-    a small, explicit list).
+    Equal counts share a rank and gaps follow. Instead of one window over all members, members are
+    counted per distinct in-link value (a short list: a graph has few distinct in-degrees), a running
+    sum over that list gives the number of members below each value, and the members are joined to it.
     """
     deg = member_in_degree(pages, members, col)
-    return deg.withColumn("rank", (F.rank().over(Window.orderBy("in_links")) - 1).cast("bigint"))
+    per_value = deg.groupBy("in_links").agg(F.count(F.lit(1)).alias("_n"))
+    below = per_value.select(
+        "in_links",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("in_links").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        )
+        .cast("bigint")
+        .alias("rank"),
+    )
+    return deg.join(below, "in_links").select("page_id", "in_links", "rank")
 
 
 def count_histogram(df: DataFrame, key: str, out: str = "pages") -> DataFrame:
