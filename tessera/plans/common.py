@@ -16,7 +16,7 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 def stop_words(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """One named list of the stop-word side table, entries as written."""
-    return stop_list(read_table(spark, data_dir, "stop_words"), list_name)
+    return stop_list(read_table(spark, data_dir, "stop_words", spread=False), list_name)
 
 
 def positioned(df: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def top_popular_links_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def league(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "league_pages")
+    return read_table(spark, data_dir, "league_pages", spread=False)
 
 
 def popularity_league_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,13 @@ def stream_normalized_count_job(
 
 def _run_top(spark: SparkSession, data_dir: str, name: str, out_dir, checkpoint, n: int, trigger=None) -> str:
     out, ckpt = _dirs(spark, name, out_dir, checkpoint)
-    words.start_top_words(_normalized_counts(spark, data_dir), out, ckpt, n, trigger).awaitTermination()
+    query = words.start_top_words(_normalized_counts(spark, data_dir), out, ckpt, n, trigger)
+    if trigger and "processingTime" in trigger:
+        # A timed trigger never ends by itself: stop once the input present now is processed.
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query.awaitTermination()
     return out
 
 
@@ -132,7 +138,7 @@ def stream_cell_upsert(
     from tessera.plans.widetables import ensure_all, latest_all, new_database
 
     db = database or new_database(spark)
-    families = read_table(spark, data_dir, "table_families")
+    families = read_table(spark, data_dir, "table_families", spread=False)
     ensure_all(spark, db, families)
     ckpt = checkpoint or fresh_dir(spark, "checkpoints", "stream_cell_upsert")
     puts = words.read_stream(spark, data_dir, cells.CELL_PUTS_SCHEMA, f"{PUTS_TABLE}.parquet", max_files_per_trigger)

@@ -137,4 +137,4 @@ def sampled_top_words_job(
 
 def read_stop_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(list_name, word)``: the distinct entries of every stop list, untrimmed."""
-    return stop_word_lists(read_table(spark, data_dir, "stop_words"))
+    return stop_word_lists(read_table(spark, data_dir, "stop_words", spread=False))

@@ -74,7 +74,7 @@ def latest_all(spark: SparkSession, database: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str, database: str | None) -> str:
     db = database or new_database(spark)
-    families = read_table(spark, data_dir, "table_families")
+    families = read_table(spark, data_dir, "table_families", spread=False)
     ensure_all(spark, db, families)
     load_all(spark, db, read_table(spark, data_dir, "cell_puts"), families, fresh_dir(spark, "quarantine", db))
     return db
@@ -83,21 +83,21 @@ def _loaded(spark: SparkSession, data_dir: str, database: str | None) -> str:
 def wide_table_create(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """``(table_name, family)`` read back from the newly created tables."""
     db = database or new_database(spark)
-    create_all(spark, db, read_table(spark, data_dir, "table_families"))
+    create_all(spark, db, read_table(spark, data_dir, "table_families", spread=False))
     return wt.declared_families(spark, db)
 
 
 def wide_table_ensure(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """``(table_name, family)`` after creating only the missing tables."""
     db = database or new_database(spark)
-    ensure_all(spark, db, read_table(spark, data_dir, "table_families"))
+    ensure_all(spark, db, read_table(spark, data_dir, "table_families", spread=False))
     return wt.declared_families(spark, db)
 
 
 def wide_table_list(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """``(table_name)`` of every table after the declared tables are ensured."""
     db = database or new_database(spark)
-    ensure_all(spark, db, read_table(spark, data_dir, "table_families"))
+    ensure_all(spark, db, read_table(spark, data_dir, "table_families", spread=False))
     return wt.list_tables(spark, db)
 
 
@@ -108,7 +108,7 @@ def wide_table_load_puts(spark: SparkSession, data_dir: str, database: str | Non
 
 def wide_table_rejected_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(put_id, table_name, row_key, reason)``: every rejected put with the first reason that applies."""
-    checked = wt.validate_puts(read_table(spark, data_dir, "cell_puts"), read_table(spark, data_dir, "table_families"))
+    checked = wt.validate_puts(read_table(spark, data_dir, "cell_puts"), read_table(spark, data_dir, "table_families", spread=False))
     return wt.rejected_puts(checked)
 
 
@@ -136,7 +136,7 @@ def wide_table_scan(
 def super_table_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Ensure ``roster``, load its puts, and scan its profile cells: ``(row_key, handle, ability)``."""
     db = database or new_database(spark)
-    families = read_table(spark, data_dir, "table_families").where(F.col("table_name") == "roster")
+    families = read_table(spark, data_dir, "table_families", spread=False).where(F.col("table_name") == "roster")
     ensure_all(spark, db, families)
     puts = read_table(spark, data_dir, "cell_puts").where(F.col("table_name") == "roster")
     load_all(spark, db, puts, families, fresh_dir(spark, "quarantine", db))

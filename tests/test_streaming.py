@@ -92,3 +92,11 @@ def test_stream_lines_trim(spark, scratch_dir):
     write_lines(src, "a.parquet", ["  a b \t", "\t", "", "\r", "c"], 0)
     df = words.stream_lines(spark.read.parquet(src))
     assert [r.text for r in df.orderBy("line_id").collect()] == ["a b", "c"]
+
+
+def test_report_on_timed_trigger(spark, sf0001):
+    from tessera.plans import streams
+
+    timed = streams.stream_top_words_report(spark, sf0001, interval="20 milliseconds").first().report
+    once = streams.stream_top_words_report(spark, sf0001).first().report
+    assert timed == once and timed.startswith("top-words = [ (")
