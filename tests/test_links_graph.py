@@ -111,3 +111,27 @@ def test_distance_law(spark, sf001):
     d2 = dist.select(F.col("page_id").alias("b"), F.col("distance").alias("db"))
     j = edges.join(d, edges.src == d.a).join(d2, edges.dst == d2.b).where(F.col("da").isNotNull())
     assert j.where(F.col("db").isNull() | (F.col("db") > F.col("da") + 1)).count() == 0
+
+
+def test_components_equal_union_find(spark, sf001):
+    # Brute force over the collected edges of the test graph.
+    edges = [(r.src, r.dst) for r in link_jobs.link_edges(spark, sf001).collect()]
+    nodes = [r.page_id for r in link_jobs.all_pages(spark, sf001).collect()]
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    smallest = {}
+    for n in nodes:
+        r = find(n)
+        smallest[r] = min(smallest.get(r, n), n)
+    want = {n: smallest[find(n)] for n in nodes}
+    assert kv(graph_jobs.components(spark, sf001), "page_id", "component") == want
