@@ -144,11 +144,13 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
     Unknown families are refused.
     """
     fams = families_of(spark, database, name)
-    bad = cells.where(~F.col("family").isin(fams)).limit(1).count()
-    if bad:
-        raise ValueError(f"put to an undeclared family of {name}; declared: {fams}")
+    # The family check fails the write itself (no separate pass over the cells).
+    family = F.when(F.col("family").isin(fams), F.col("family")).otherwise(
+        F.raise_error(F.concat(F.lit(f"put to an undeclared family of {name}: "), F.col("family")))
+    )
+    checked = cells.withColumn("family", family.cast("string"))
     stored = spark.table(_q(database, name)).select("put_id", "family", "qualifier")
-    new = cells.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
+    new = checked.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
     fresh = new.join(stored, ["put_id", "family", "qualifier"], "left_anti").select(*CELL_ORDER)
     fresh.write.insertInto(_q(database, name))
 

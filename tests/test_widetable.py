@@ -100,8 +100,9 @@ def test_put_to_undeclared_family_fails(spark, loaded):
     bad = put_log(spark, [(9, "people", "z", "other", "q", "v")]).select(
         "row_key", "family", "qualifier", "value", "put_ts", "put_id"
     )
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="undeclared family"):
         wt.put_rows(spark, db, "people", bad)
+    assert spark.table(f"{db}.people").count() == 6
 
 
 def test_snapshot_rows(spark, loaded):
