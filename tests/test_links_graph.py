@@ -47,6 +47,7 @@ def test_components_and_distances_small(spark):
 
 
 def test_line_dialects_and_rejects(spark):
+    # Made-up lines for the test, malformed on purpose.
     rows = ["12: 3 4", "12 3 4", " 7\t", "8:", "7x12", "page12: 1", ";", "#", "1:2:3", "-", "", "  ", "1 :2", "0001 2"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "line_no bigint, line string")
     got = {r.line_no: (r.status, r.page_id, r.targets) for r in classify_link_lines(df).collect()}

@@ -75,6 +75,7 @@ def test_key_value_round_trip_and_strict_values(spark, scratch_dir):
     write_key_values(df, f"{scratch_dir}/kv", "word", "cnt")
     back = sorted(tuple(r) for r in read_key_values(spark, f"{scratch_dir}/kv").collect())
     assert back == [('"q', 10), ("a'b", 3)]
+    # A made-up key/value file with a malformed value.
     bad = spark.createDataFrame([("x\t1",), ("y\t1.5",)], "line string")
     write_lines(bad, "line", f"{scratch_dir}/bad")
     with pytest.raises(Exception):

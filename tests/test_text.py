@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import batch_stop_words, token_pattern
 from tessera.operators import words
 
+# Made-up title lines for the tests.
 TEXT = ["Red_Fox (river)", "the red-river; RED", "Blue_river: a fox", "blue/green"]
 
 
@@ -61,6 +62,7 @@ def test_two_tokenizers(spark):
 
 
 def test_control_characters_trimmed_and_empty_dropped(spark):
+    # Made-up lines with control characters, for the test.
     df = lines(spark, ["a \x0c b", "\x01\x02", "  x\x1f  "])
     got = [r.word for r in words.normalize_words(words.tokenize(df, "text")).collect()]
     assert got == ["a", "b", "x"]

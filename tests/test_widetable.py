@@ -23,6 +23,7 @@ def put_log(spark, rows):
     return spark.createDataFrame(full, schema)
 
 
+# A made-up table and put log for the tests.
 FAMILIES = [("people", "bio"), ("people", "job")]
 PUTS = [
     (1, "people", "r2", "bio", "name", "Ada"),
@@ -69,6 +70,7 @@ def test_late_put_does_not_overwrite(spark, loaded):
 
 def test_rejections(spark):
     fams = spark.createDataFrame(FAMILIES, "table_name string, family string")
+    # Made-up puts, invalid on purpose.
     log = put_log(
         spark,
         [
