@@ -66,3 +66,14 @@ def quarantine_link_lines(lines: DataFrame, path: str) -> int:
     n = rejects.sparkSession.read.parquet(path).count()
     log.warning("adjacency lines quarantined: %d (in %s)", n, path)
     return n
+
+
+def read_adjacency(spark, path: str) -> DataFrame:
+    """Parse an adjacency text file or folder: ``(line_no, page_id, targets)`` of its valid lines.
+
+    ``line_no`` is a unique id per line (increasing within each file split, not dense).
+    """
+    from tessera.sources.text import read_lines
+
+    lines = read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_no"), F.col("text").alias("line"))
+    return parse_link_lines(lines)

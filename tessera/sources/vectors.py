@@ -85,3 +85,24 @@ def vector_line_rejects(spec_lines: DataFrame, labeled_lines: DataFrame) -> Data
     return spec.select(F.lit("spec_lines").alias("source"), "line_no", "line").unionByName(
         lab.select(F.lit("labeled_lines").alias("source"), "line_no", "line")
     )
+
+
+def _numbered_lines(spark, path: str) -> DataFrame:
+    from tessera.sources.text import read_lines
+
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_no"), F.col("text").alias("line"))
+
+
+def read_named_vectors(spark, path: str, width: int = 11) -> DataFrame:
+    """Parse a headerless ``name,v1,...`` CSV text file or folder into ``(line_no, name, features)``."""
+    return parse_named_vectors(_numbered_lines(spark, path), width)
+
+
+def read_labeled_vectors(spark, path: str, keep_label: bool = True, width: int = 8) -> DataFrame:
+    """Parse a headerless ``v1,...,label`` CSV text file or folder into ``(line_no, features[, label])``.
+
+    With ``keep_label=False`` the last field is read but discarded, as for test sets.
+    """
+    lines = _numbered_lines(spark, path).withColumn("set_name", F.lit("train" if keep_label else "test"))
+    parsed = parse_labeled_vectors(lines, width)
+    return parsed.select("line_no", "features", "label") if keep_label else parsed.select("line_no", "features")

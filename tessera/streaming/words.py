@@ -44,6 +44,14 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines (column ``text``) of the text files arriving in a folder."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).withColumnRenamed("value", "text")
+
+
 def stream_lines(lines: DataFrame, col: str = "text") -> DataFrame:
     """Each line trimmed of characters U+0000 to U+0020; lines left empty are dropped."""
     cols = [c for c in lines.columns if c != col and c != "arrived_at"]

@@ -92,3 +92,21 @@ def test_title_counts_write_tab_lines(spark, sf0001, scratch_dir):
     counts = titles.title_count_job(spark, sf0001, out_dir=f"{scratch_dir}/tc")
     back = read_key_values(spark, f"{scratch_dir}/tc")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in counts.collect())
+
+
+def test_file_readers(spark, scratch_dir):
+    from tessera.sources.adjacency import read_adjacency
+    from tessera.sources.vectors import read_labeled_vectors, read_named_vectors
+
+    def put(rows, name):
+        write_lines(spark.createDataFrame([(r,) for r in rows], "text string"), "text", f"{scratch_dir}/{name}")
+        return f"{scratch_dir}/{name}"
+
+    adj = read_adjacency(spark, put(["1: 2 3", "", "2 3", "x"], "adj"))
+    assert sorted((r.page_id, tuple(r.targets)) for r in adj.collect()) == [(1, (2, 3)), (2, (3,))]
+    named = read_named_vectors(spark, put(['"a b",1,2', "", '"c",3,x'], "named"), width=2)
+    assert [(r.name, r.features) for r in named.collect()] == [('"a b"', [1.0, 2.0])]
+    lab = read_labeled_vectors(spark, put(["1,2,0", "3,4,1"], "lab"), width=2)
+    assert sorted((tuple(r.features), r.label) for r in lab.collect()) == [((1.0, 2.0), 0.0), ((3.0, 4.0), 1.0)]
+    test = read_labeled_vectors(spark, put(["1,2,0"], "test"), keep_label=False, width=2)
+    assert test.columns == ["line_no", "features"]

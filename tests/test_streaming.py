@@ -100,3 +100,14 @@ def test_report_on_timed_trigger(spark, sf0001):
     timed = streams.stream_top_words_report(spark, sf0001, interval="20 milliseconds").first().report
     once = streams.stream_top_words_report(spark, sf0001).first().report
     assert timed == once and timed.startswith("top-words = [ (")
+
+
+def test_text_file_stream(spark, scratch_dir):
+    src = f"{scratch_dir}/txt"
+    os.makedirs(src)
+    with open(f"{src}/a.txt", "w") as fh:
+        fh.write("The cat\n\n  the Cat  \n")
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    lines = words.stream_lines(words.read_text_stream(spark, src))
+    words.start_counts(words.running_counts(words.stream_words(lines)), out, ckpt).awaitTermination()
+    assert rows(words.current_counts(spark, out), "word", "cnt") == [("Cat", 1), ("The", 1), ("cat", 1), ("the", 1)]
