@@ -49,6 +49,10 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
     return numbered
 
 
+# Stage folders written by ``materialize`` in this process; only these may be released.
+_STAGES: dict[int, str] = {}
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and return a DataFrame reading it.
 
@@ -60,4 +64,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     path = fresh_dir(df.sparkSession, "stages", name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    _STAGES[id(stored)] = path
+    return stored
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder of a stage made by ``materialize`` in this run, once nothing reads it.
+
+    Iterative jobs call this for the rounds they have moved past, so their disk use stays at a few
+    rounds instead of growing with the number of rounds. Other DataFrames are left alone.
+    """
+    path = _STAGES.pop(id(df), None)
+    if path is None:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

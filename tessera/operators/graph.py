@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import materialize
+from tessera.functions.plans import materialize, release
 from tessera.session import shared_root
 
 
@@ -46,7 +46,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = materialize(_small_star(_large_star(e)), "star_edges")
+        previous, e = e, materialize(_small_star(_large_star(e)), "star_edges")
+        release(previous)
     else:
         if not _is_star_forest(e):
             raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
@@ -119,6 +120,7 @@ def shortest_paths(
         )
         levels.append(nxt)
         frontier = nxt
+    release(adj)
     dist = _union_all(levels)
     out = ids.join(dist, "id", "left")
     if unreachable is not None:
