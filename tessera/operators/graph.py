@@ -100,7 +100,8 @@ def shortest_paths(
     spark = vertices.sparkSession
     shared_root(spark)
     ids = vertices.select("id").distinct()
-    adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency")
+    # Every round reads all edges: keep them in memory (spilling to disk) as well.
+    adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency").cache()
     frontier = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("distance"))
     frontier = materialize(frontier, "frontier")
     levels = [frontier]
@@ -120,6 +121,7 @@ def shortest_paths(
         )
         levels.append(nxt)
         frontier = nxt
+    adj.unpersist()
     release(adj)
     dist = _union_all(levels)
     out = ids.join(dist, "id", "left")
