@@ -96,14 +96,15 @@ def declared_families(spark: SparkSession, database: str) -> DataFrame:
 
 
 def validate_puts(puts: DataFrame, families: DataFrame) -> DataFrame:
-    """Each distinct cell row of the log with ``reason``: null for an accepted put, else why it is rejected.
+    """Each cell row of the log with ``reason``: null for an accepted put, else why it is rejected.
 
-    A put is every row sharing a ``put_id``; identical rows count once. The whole put is rejected if a
-    row names a family not declared for its table, has a null value, or gives one cell two values;
-    the first of those reasons in that order is given. One shuffle by ``put_id`` serves all three
-    checks (both windows are clustered by the put).
+    A put is every row sharing a ``put_id``. The whole put is rejected if a row names a family not
+    declared for its table, has a null value, or gives one cell two values; the first of those
+    reasons in that order is given. Repeated identical rows change none of the three checks, so they
+    are not removed here (``rejected_puts`` and ``put_rows`` keep one row per put and per cell). One
+    shuffle by ``put_id`` serves all three checks: both windows are clustered by the put.
     """
-    cells = puts.select("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts").distinct()
+    cells = puts.select("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts")
     fam = bounded_broadcast(families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True)))
     checked = cells.join(fam, ["table_name", "family"], "left")
     by_put = Window.partitionBy("put_id")
