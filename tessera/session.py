@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Most partitions a small table's split is spread into (see ``read_table``).
+SPREAD_FACTOR = 16
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder of the session, registering it as the checkpoint directory."""
@@ -56,13 +59,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True):
     """Read one Parquet table of a data folder.
 
-    A table stored as fewer splits than the cluster has cores (one small file, say) is spread over
-    all cores with a round-robin repartition, so per-row work such as tokenizing runs in parallel.
-    Large tables already have more splits than cores and are read as they are, without a shuffle.
+    A table stored as fewer splits than the cluster has cores (one small file, say) is spread with a
+    round-robin repartition over up to ``SPREAD_FACTOR`` partitions per split (at most one per core),
+    so per-row work such as tokenizing runs in parallel. Large tables already have more splits than
+    cores and are read as they are, without a shuffle.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        splits = df.rdd.getNumPartitions()
+        if splits < cores:
+            df = df.repartition(min(cores, splits * SPREAD_FACTOR))
     return df
