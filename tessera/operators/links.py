@@ -46,6 +46,12 @@ def top_linked_pages(degrees: DataFrame, n: int = 10) -> DataFrame:
     return top_n(degrees, [F.col("in_links").desc(), F.col("page_id").desc()], n)
 
 
+def filter_members(df: DataFrame, members: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is a member; a member listed twice does not repeat rows."""
+    m = bounded_broadcast(members.select(F.col(members.columns[0]).alias(on)).distinct())
+    return df.join(m, on, "left_semi")
+
+
 def members_in_graph(pages: DataFrame, members: DataFrame, col: str = "page_id") -> DataFrame:
     """Distinct member ids that are pages of the graph (members listed twice count once)."""
     m = bounded_broadcast(members.select(F.col(col).alias("page_id")).distinct())

@@ -72,3 +72,22 @@ def seeded_sample(df: DataFrame, index_col: str, seed: str = DEFAULT_SEED, n: in
         return df.limit(0).select(F.lit(None).cast("bigint").alias("draw"), *df.columns)
     picks = draws(df.sparkSession, seed, n, population)
     return picks.join(ranked, "rank").select("draw", *df.columns)
+
+
+def sampled_top_words(
+    df: DataFrame,
+    index_col: str,
+    stop_words,
+    seed: str = DEFAULT_SEED,
+    draws: int = DEFAULT_DRAWS,
+    n: int = 20,
+    col: str = "text",
+) -> DataFrame:
+    """``(position, word, cnt)``: top ``n`` non-stop words of ``draws`` seeded draws of the rows of ``df``.
+
+    A row drawn k times counts k times; ties go to the smaller word.
+    """
+    from tessera.operators.words import content_word_count, top_words
+
+    drawn = seeded_sample(df, index_col, seed, draws)
+    return top_words(content_word_count(drawn, stop_words, col), n, ties="asc")

@@ -93,15 +93,29 @@ def word_count(df: DataFrame, col: str = "text", delimiters: str | Iterable[str]
 
 def content_word_count(
     df: DataFrame,
-    stop_words: DataFrame | Iterable[str],
+    stop_words: DataFrame | Iterable[str] | None = None,
     col: str = "text",
     delimiters: str | Iterable[str] = BATCH_DELIMITERS,
 ) -> DataFrame:
-    """``word_count`` without the given stop words (the title count of the batch jobs)."""
+    """``word_count`` without stop words: the given list or table, else the built-in batch list."""
+    if stop_words is None:
+        from tessera.functions.text import batch_stop_words
+
+        stop_words = batch_stop_words()
     words = normalize_words(tokenize(df, col, delimiters))
     return count_words(remove_stop_words(words, stop_words))
 
 
+def title_count(
+    df: DataFrame,
+    col: str,
+    delimiters: str | Iterable[str],
+    stop_words: DataFrame | Iterable[str],
+) -> DataFrame:
+    """Content word count with the delimiter set and the stop list both supplied at run time."""
+    return content_word_count(df, stop_words, col, delimiters)
+
+
 def top_n(df: DataFrame, order: list[Column], n: int, position: str | None = "position") -> DataFrame:
     """The first ``n`` rows in ``order`` (fewer if there are fewer); optional 1-based ``position``.
 

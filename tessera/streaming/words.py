@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.plans import materialize
-from tessera.functions.text import trim_control
+from tessera.functions.text import STREAM_STOP_WORDS, trim_control
 from tessera.operators.words import remove_stop_words, split_words
 
 STREAM_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, arrived_at timestamp, text string"
@@ -74,6 +74,18 @@ def running_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def stream_word_count(lines: DataFrame, col: str = "text") -> DataFrame:
+    """Running case-sensitive count of the stream words, no stop words removed."""
+    return running_counts(stream_words(lines, col))
+
+
+def stream_normalized_count(
+    lines: DataFrame, stop_words: DataFrame | Iterable[str] = STREAM_STOP_WORDS, col: str = "text"
+) -> DataFrame:
+    """Running count of lowercased stream words without the stop words (the stream list by default)."""
+    return running_counts(normalized_words(lines, stop_words, col))
+
+
 def _batch_path(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 

@@ -102,3 +102,16 @@ def test_counts_sum_to_tokens(spark, sf0001):
     titles = read_table(spark, sf0001, "titles")
     toks = words.normalize_words(words.tokenize(titles, "text"))
     assert words.count_words(toks).agg(F.sum("cnt")).first()[0] == toks.count()
+
+
+def test_presets_and_members(spark):
+    from tessera.operators.links import filter_members
+    from tessera.operators.sample import sampled_top_words
+
+    df = lines(spark)
+    assert as_dict(words.content_word_count(df)) == as_dict(words.content_word_count(df, batch_stop_words()))
+    assert as_dict(words.title_count(df, "text", " _", [])) != {}
+    top = sampled_top_words(df, "line_no", [], "s", draws=50, n=3).collect()
+    assert [r.position for r in top] == [1, 2, 3]
+    m = spark.createDataFrame([(0,), (0,), (3,)], "id bigint")
+    assert sorted(r.line_no for r in filter_members(df, m, "line_no").collect()) == [0, 3]
