@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.functions.plans import materialize
 from tessera.functions.text import STREAM_STOP_WORDS, trim_control
 from tessera.operators.words import remove_stop_words, split_words
 
@@ -154,10 +153,11 @@ def start_top_words(
     spark = counts.sparkSession
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        updates = materialize(df.select("word", "cnt"), "updates")
-        write_batch(updates, f"{out}/counts", batch_id)
-        top = materialize(merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n), "top")
-        write_batch(top, f"{out}/top", batch_id)
+        # Each step reads what the previous one stored, so the batch's plan runs once.
+        write_batch(df.select("word", "cnt"), f"{out}/counts", batch_id)
+        updates = spark.read.parquet(_batch_path(f"{out}/counts", batch_id))
+        write_batch(merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n), f"{out}/top", batch_id)
+        top = spark.read.parquet(_batch_path(f"{out}/top", batch_id))
         write_batch(report_line(top), f"{out}/report", batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
