@@ -153,7 +153,8 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
     stored = spark.table(_q(database, name)).select("put_id", "family", "qualifier")
     new = checked.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
     fresh = new.join(stored, ["put_id", "family", "qualifier"], "left_anti").select(*CELL_ORDER)
-    fresh.write.insertInto(_q(database, name))
+    # Files sorted by row key give tight row-group statistics, so key lookups skip most row groups.
+    fresh.sortWithinPartitions("family", "row_key").write.insertInto(_q(database, name))
 
 
 def latest_cells(spark: SparkSession, database: str, name: str, where: Column | None = None) -> DataFrame:
