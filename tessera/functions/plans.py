@@ -69,6 +69,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return stored
 
 
+def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written, counted by the write job itself."""
+    from pyspark.sql import Observation
+
+    seen = Observation(f"{name}_rows")
+    stored = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+    return stored, int(seen.get["rows"])
+
+
 def release(df: DataFrame) -> None:
     """Delete the folder of a stage made by ``materialize`` in this run, once nothing reads it.
 

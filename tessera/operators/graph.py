@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import materialize, release
+from tessera.functions.plans import materialize, materialize_counted, release
 from tessera.session import shared_root
 
 
@@ -74,12 +74,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    two_smaller = e.groupBy("a").count().where(F.col("count") > 1).limit(1).count() > 0
-    if two_smaller:
-        return False
-    centres = e.select(F.col("b").alias("v")).distinct()
-    leaves = e.select(F.col("a").alias("v"))
-    return centres.join(leaves, "v", "left_semi").limit(1).count() == 0
+    """True when no vertex has two smaller neighbours and no vertex is both a centre and a leaf.
+
+    One aggregation per vertex over both ends of every edge answers both questions in a single job.
+    """
+    ends = e.select(F.col("a").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        e.select(F.col("b").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    bad = per_vertex.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return bad.limit(1).count() == 0
 
 
 def shortest_paths(
@@ -92,26 +96,29 @@ def shortest_paths(
     """``(id, distance)``: fewest directed edges from ``source``; 0 at the source, null if unreachable.
 
     Breadth-first search that only expands the newest frontier: each round joins the frontier to the
-    edges, removes vertices already reached and stores the new level. The edges are deduplicated,
-    stripped of self-links and written once to the shared folder, so every round starts from stored
-    edges; adaptive execution broadcasts the frontier while it is small and shuffles it otherwise. If ``source`` is not a vertex every distance is null.
-    ``unreachable`` replaces null, e.g. 2147483647 for the classic sentinel.
+    edges, removes vertices already reached and stores the new level; the write itself counts the
+    level's rows, so the loop needs no extra job to see that the search is over. The edges are
+    deduplicated, stripped of self-links and written once to the shared folder, so every round starts
+    from stored edges; adaptive execution broadcasts the frontier while it is small and shuffles it
+    otherwise. If ``source`` is not a vertex every distance is null. ``unreachable`` replaces null,
+    e.g. 2147483647 for the classic sentinel.
     """
     spark = vertices.sparkSession
     shared_root(spark)
     ids = vertices.select("id").distinct()
     # Every round reads all edges: keep them in memory (spilling to disk) as well.
     adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency").cache()
-    frontier = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("distance"))
-    frontier = materialize(frontier, "frontier")
+    frontier, size = materialize_counted(
+        ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("distance")), "level"
+    )
     levels = [frontier]
     depth = 0
-    while frontier.limit(1).count() > 0:
+    while size > 0:
         if depth >= max_rounds:
             raise NotConvergedError(f"shortest paths did not settle in {max_rounds} rounds")
         depth += 1
         reached = _union_all(levels).select("id")
-        nxt = materialize(
+        nxt, size = materialize_counted(
             frontier.join(adj, frontier["id"] == adj["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
