@@ -34,6 +34,16 @@ def _q(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
+def _stored(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The table's cells as stored now.
+
+    The file listing is refreshed first: a streaming micro-batch writes through its own session, and
+    another session's cached listing would miss the files it added.
+    """
+    spark.catalog.refreshTable(f"{database}.{name}")
+    return spark.table(_q(database, name))
+
+
 def open_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the catalog database that holds the wide tables, at ``location``, if missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -150,7 +160,7 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
         F.raise_error(F.concat(F.lit(f"put to an undeclared family of {name}: "), F.col("family")))
     )
     checked = cells.withColumn("family", family.cast("string"))
-    stored = spark.table(_q(database, name)).select("put_id", "family", "qualifier")
+    stored = _stored(spark, database, name).select("put_id", "family", "qualifier")
     new = checked.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
     fresh = new.join(stored, ["put_id", "family", "qualifier"], "left_anti").select(*CELL_ORDER)
     # Files sorted by row key give tight row-group statistics, so key lookups skip most row groups.
@@ -159,7 +169,7 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
 
 def latest_cells(spark: SparkSession, database: str, name: str, where: Column | None = None) -> DataFrame:
     """``(row_key, family, qualifier, value, put_ts, put_id)``: the latest value of every cell."""
-    log = spark.table(_q(database, name))
+    log = _stored(spark, database, name)
     if where is not None:
         log = log.where(where)
     order = F.struct("put_ts", "put_id")

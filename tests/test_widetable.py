@@ -115,3 +115,43 @@ def test_snapshot_rows(spark, loaded):
         "r10": {"bio:name": "Bo"},
         "r3": {"job:title": "pilot"},
     }
+
+
+def save(df, path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.Table.from_pandas(df.toPandas()), path, coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def test_stream_upsert_restart_applies_each_put_once(spark):
+    import os
+    import time
+
+    from tessera.streaming.cells import CELL_PUTS_SCHEMA, start_cell_upsert
+    from tessera.streaming.words import read_stream
+
+    src = fresh_dir(spark, "test", "puts")
+    os.makedirs(src)
+    fams = spark.createDataFrame(FAMILIES, "table_name string, family string")
+    db = new_database(spark, "s")
+    ensure_all(spark, db, fams)
+    ckpt, quarantine = fresh_dir(spark, "test", "ckpt"), fresh_dir(spark, "test", "quarantine")
+    log = put_log(spark, PUTS)
+    save(log.where("put_id <= 2"), f"{src}/a.parquet")
+    time.sleep(1.1)
+
+    def run():
+        puts = read_stream(spark, src, CELL_PUTS_SCHEMA, "*.parquet", 1)
+        start_cell_upsert(puts, db, fams, quarantine, ckpt).awaitTermination()
+
+    run()
+    # A retried put and the remaining ones arrive after a restart.
+    save(log.where("put_id >= 2"), f"{src}/b.parquet")
+    run()
+    run()
+    spark.catalog.refreshTable(f"{db}.people")
+    assert spark.table(f"{db}.people").count() == 6
+    assert wt.latest_cells(spark, db, "people").count() == 5
+    got = wt.get_rows(spark, db, "people", ["r2"], {"city": "bio:city", "name": "bio:name"}).first()
+    assert (got.city, got.name) == ("Lima", "Ada")
