@@ -70,12 +70,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the number of rows written, counted by the write job itself."""
-    from pyspark.sql import Observation
-
-    seen = Observation(f"{name}_rows")
-    stored = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
-    return stored, int(seen.get["rows"])
+    """``materialize`` that also returns the number of rows stored (counted from the stored copy)."""
+    stored = materialize(df, name)
+    return stored, stored.count()
 
 
 def release(df: DataFrame) -> None:

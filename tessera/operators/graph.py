@@ -96,8 +96,8 @@ def shortest_paths(
     """``(id, distance)``: fewest directed edges from ``source``; 0 at the source, null if unreachable.
 
     Breadth-first search that only expands the newest frontier: each round joins the frontier to the
-    edges, removes vertices already reached and stores the new level; the write itself counts the
-    level's rows, so the loop needs no extra job to see that the search is over. The edges are
+    edges, removes vertices already reached and stores the new level, whose row count (read from the
+    stored copy) tells the loop whether the search is over. The edges are
     deduplicated, stripped of self-links and written once to the shared folder, so every round starts
     from stored edges; adaptive execution broadcasts the frontier while it is small and shuffles it
     otherwise. If ``source`` is not a vertex every distance is null. ``unreachable`` replaces null,
