@@ -69,5 +69,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
         cores = spark.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
         if splits < cores:
-            df = df.repartition(min(cores, splits * SPREAD_FACTOR))
+            df = df.repartition(min(cores, max(splits, 1) * SPREAD_FACTOR))
     return df
