@@ -10,7 +10,6 @@ several micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans.common import output_dir, stop_words
 from tessera.session import fresh_dir, read_table
@@ -91,8 +90,7 @@ def stream_top_words_cumulative(
     The score is monotone in the count, so the list and its order are those of the true counts.
     """
     top = stream_top_words_job(spark, data_dir, out_dir, checkpoint, n)
-    score = (F.col("cnt") * (F.col("cnt") + 1) / 2).cast("bigint")
-    return top.select("position", "word", score.alias("score"))
+    return words.cumulative_score(top).select("position", "word", "score")
 
 
 def stream_top_words_report(

@@ -137,18 +137,28 @@ def report_line(top: DataFrame) -> DataFrame:
     return top.agg(F.concat(F.lit("top-words = [ "), body, F.lit(" ]")).alias("report"))
 
 
+def cumulative_score(top: DataFrame) -> DataFrame:
+    """Add ``score``: the sum of the running counts 1, 2, ..., c of a word seen c times, c(c+1)/2.
+
+    This is how a ranker that adds up every running count it receives scores words; it orders
+    words exactly as their counts do.
+    """
+    return top.withColumn("score", (F.col("cnt") * (F.col("cnt") + 1) / 2).cast("bigint"))
+
+
 def start_top_words(
     counts: DataFrame,
     out: str,
     checkpoint: str,
     n: int = 10,
     trigger: dict | None = None,
+    cumulative: bool = False,
 ) -> StreamingQuery:
     """Keep the global top ``n`` after every batch, and its report line.
 
     ``<out>/counts`` receives the updated counts, ``<out>/top`` the list after each batch and
     ``<out>/report`` the report line after each batch. A processing-time trigger limits reports to
-    one per interval.
+    one per interval. ``cumulative=True`` also stores each word's ``score`` (see ``cumulative_score``).
     """
     spark = counts.sparkSession
 
@@ -156,7 +166,8 @@ def start_top_words(
         # Each step reads what the previous one stored, so the batch's plan runs once.
         write_batch(df.select("word", "cnt"), f"{out}/counts", batch_id)
         updates = spark.read.parquet(_batch_path(f"{out}/counts", batch_id))
-        write_batch(merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n), f"{out}/top", batch_id)
+        top = merge_top(updates, _previous_top(spark, f"{out}/top", batch_id), n)
+        write_batch(cumulative_score(top) if cumulative else top, f"{out}/top", batch_id)
         top = spark.read.parquet(_batch_path(f"{out}/top", batch_id))
         write_batch(report_line(top), f"{out}/report", batch_id)
 

@@ -111,3 +111,13 @@ def test_text_file_stream(spark, scratch_dir):
     lines = words.stream_lines(words.read_text_stream(spark, src))
     words.start_counts(words.running_counts(words.stream_words(lines)), out, ckpt).awaitTermination()
     assert rows(words.current_counts(spark, out), "word", "cnt") == [("Cat", 1), ("The", 1), ("cat", 1), ("the", 1)]
+
+
+def test_cumulative_scores(spark, scratch_dir):
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    write_lines(src, "a.parquet", ["x x y"], 0)
+    write_lines(src, "b.parquet", ["x z"], 10)
+    counts = words.stream_normalized_count(stream(spark, src), [])
+    words.start_top_words(counts, out, ckpt, n=2, cumulative=True).awaitTermination()
+    top = words.latest_batch(spark, f"{out}/top").orderBy("position").collect()
+    assert [(r.word, r.score) for r in top] == [("x", 6), ("y", 1)]
