@@ -110,3 +110,26 @@ def test_file_readers(spark, scratch_dir):
     assert sorted((tuple(r.features), r.label) for r in lab.collect()) == [((1.0, 2.0), 0.0), ((3.0, 4.0), 1.0)]
     test = read_labeled_vectors(spark, put(["1,2,0"], "test"), keep_label=False, width=2)
     assert test.columns == ["line_no", "features"]
+
+
+def test_lookup_file_keeps_entries_untrimmed(spark, scratch_dir):
+    from tessera.sources.lookup import read_lookup
+
+    # A made-up side file: a repeated entry, a trailing blank, a lone blank and an empty line.
+    rows = ["the", "the", "the ", " ", "", "And"]
+    write_lines(spark.createDataFrame([(r,) for r in rows], "text string"), "text", f"{scratch_dir}/stop")
+    assert sorted(r.value for r in read_lookup(spark, f"{scratch_dir}/stop").collect()) == sorted(set(rows))
+
+
+def test_job_text_outputs(spark, sf0001, scratch_dir):
+    from tessera.plans import corpus, graphs, titles
+
+    counts = corpus.spark_word_count_job(spark, sf0001, out_dir=f"{scratch_dir}/wc")
+    written = sorted(r.text for r in read_lines(spark, f"{scratch_dir}/wc").collect())
+    assert written == sorted(f"({r.word},{r.cnt})" for r in counts.collect())
+    stats = titles.top_title_statistics_job(spark, sf0001, out_dir=f"{scratch_dir}/stats").first()
+    labels = [r.text.split("\t")[0] for r in read_lines(spark, f"{scratch_dir}/stats").collect()]
+    assert labels == ["Mean", "Sum", "Min", "Max", "Var"] and stats["sum"] is not None
+    labels = graphs.connected_components_job(spark, sf0001, out_dir=f"{scratch_dir}/cc")
+    back = read_key_values(spark, f"{scratch_dir}/cc", "bigint", "bigint")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in labels.collect())
