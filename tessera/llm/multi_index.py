@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.plans import materialize
+from tessera.llm.tables import bounded_sample
 
 GROUP_ROWS = 8192
 QUERY_ROWS = 4096
@@ -119,7 +120,7 @@ def nearest_vectors(
     kind = "query_id bigint, rank int, vec_id bigint, score double"
     rows = materialize(usable_vectors(vectors, id_col, vector_col), "vectors")
     asked = usable_vectors(queries, id_col, vector_col)
-    sample = [r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").collect()]
+    sample = [r.v for r in sorted(bounded_sample(rows, "id", sample_rows).collect())]
     if not sample:
         return rows.sparkSession.createDataFrame([], kind)
     lengths = np.bincount([len(v) for v in sample])

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -185,8 +187,8 @@ def fit_field(texts: list[str]) -> EntityField:
 
 def train_field(docs: DataFrame, sample_rows: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> EntityField:
     """``fit_field`` on at most ``sample_rows`` texts with digits, those with the smallest hash of the id."""
-    marked = docs.where(F.col(text_col).rlike("[0-9]")).select(F.xxhash64(id_col).alias("h"), F.col(text_col).alias("text"))
-    return fit_field([r.text for r in marked.orderBy("h", "text").limit(sample_rows).collect()])
+    marked = docs.where(F.col(text_col).rlike("[0-9]")).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return fit_field(sorted(r.text for r in bounded_sample(marked, "id", sample_rows).collect()))
 
 
 def joined_spans(spans: list[Span]) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.plans import materialize
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = 20_000
 
 
 def _ranked(rows: DataFrame, group: str, slice_: Column, order: list[Column], name: str, slice_rows_name: str = "_slice") -> DataFrame:

@@ -30,6 +30,16 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return number_rows(rows, F.col("key").asc_nulls_first(), F.col("text").asc_nulls_first(), name="_id")
 
 
+def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those with the smallest hash of the id: the same ones on every run.
+
+    Only hashes are sorted; of the other columns, tasks send on no more than what the sample holds.
+    """
+    mixed = F.xxhash64(id_col, F.lit(29))
+    last = df.select(mixed.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(mixed <= F.lit(last).cast("bigint")).limit(rows)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string or binary column as one array, and the ``n + 1`` offsets of its values.
 

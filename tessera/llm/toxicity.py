@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import bounded_sample
+
 # Letters of other scripts, and digits and signs, that stand in for Latin letters.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαοερτυικνβ", "aeopcyxijsdhkmtbhaoeptuiknb", strict=True))
 SUBSTITUTES = dict(zip("0134578@$|", "oieastbasi", strict=True))
@@ -146,7 +148,7 @@ def train_toxicity(
     The driver gets that bounded sample only. Rows without text or label are left out.
     """
     marked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = marked.orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows)
+    chosen = bounded_sample(marked, "id", sample_rows)
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = sorted(texts.join(F.broadcast(chosen), "id").select("id", "label", "text").collect())
     return fit_toxicity([r.text for r in sample], [r.label for r in sample])
