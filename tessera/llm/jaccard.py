@@ -7,9 +7,10 @@ product of that matrix with its transpose, computed in blocks:
 2. Similar sets share an n-gram among the first few of a common order (rare ones first), as many as the
    required overlap leaves over. Documents meet in a block for each first document of such an n-gram.
 3. Crowded blocks are cut into tiles of bounded size, so no task holds an unbounded group.
-4. Within a tile, coarse histograms of the sets bound every overlap from above. Only documents with a
-   partner within the bound get their n-grams multiplied out; overlaps too small for the sizes are discarded.
-5. A tile returns links that connect what is similar, never all pairs of a group.
+4. Within a tile, coarse histograms of the sets bound every overlap from above; pairs whose bound is too
+   small for their sizes are discarded. What the other pairs connect forms the blocks of the product, so the
+   n-grams of a document go to one block only (or to the tiles of a crowded one).
+5. Tiles return links that connect what is similar, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tessera.llm.tables import keyed, row_chunks, text_buffer
 from tessera.operators.graph import connected_components
 
 BUCKETS = 1 << 16
-BINS = 64
+BINS = 128
 TILE_ROWS = 2000
 
 
@@ -88,7 +89,7 @@ def _signatures(levels: np.ndarray, n: int, percent: int):
                 sizes = np.diff(bounds)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 whole = PrefixHash(grams).ranges(bounds[:-1], sizes)
-                bins = np.bincount(row * BINS + (grams >> np.uint64(58)).astype(np.int64), minlength=len(sizes) * BINS)
+                bins = np.bincount(row * BINS + (grams >> np.uint64(57)).astype(np.int64), minlength=len(sizes) * BINS)
                 level = levels[(grams % np.uint64(BUCKETS)).astype(np.int64)]
                 order = np.lexsort((grams, level, row))
                 first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
@@ -109,20 +110,28 @@ def _signatures(levels: np.ndarray, n: int, percent: int):
     return sign
 
 
-def _near(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets of a tile have a partner whose size and histogram allow the similarity."""
-    kept = np.zeros(len(sizes), bool)
+def _connect(group: np.ndarray, i: int, others: np.ndarray, links: list[tuple[int, int]]) -> None:
+    """Note a link from ``i`` to each group among ``others`` that is not its own yet, and join these groups."""
+    for j in others[group[others] != group[i]].tolist():
+        if group[j] != group[i]:
+            links.append((i, j))
+            group[group == group[j]] = group[i]
+
+
+def _near(sizes: np.ndarray, bins: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect the sets of a tile whose sizes and histograms allow the similarity."""
+    group, links = np.arange(len(sizes)), []
+    full = (bins == 65535).any(axis=1)
     for a in range(0, len(sizes), 64):
         some = slice(a, a + 64)
         most = np.zeros((len(sizes[some]), len(sizes)), np.int64)
         for k in range(BINS):
             most += np.minimum(bins[some, k][:, None], bins[:, k][None, :])
-        most = np.where((bins == 65535).any(axis=1)[None, :], np.minimum(sizes[some][:, None], sizes[None, :]), most)
+        most = np.where(full[None, :], np.minimum(sizes[some][:, None], sizes[None, :]), most)
         close = 100 * most >= percent * (sizes[some][:, None] + sizes[None, :] - most)
-        close[np.arange(len(most)), np.arange(a, a + len(most))] = False
-        kept[some] |= close.any(axis=1)
-        kept |= close.any(axis=0)
-    return kept
+        for i, row in enumerate(close, a):
+            _connect(group, i, np.flatnonzero(row), links)
+    return links
 
 
 def linked_sets(grams: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -142,11 +151,7 @@ def linked_sets(grams: np.ndarray, bounds: np.ndarray, percent: int) -> list[tup
         low, count = starts[mine], starts[mine + 1] - starts[mine]
         at = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
         overlap = np.bincount(members[at], minlength=len(sizes))
-        similar = np.flatnonzero((100 * overlap >= percent * (sizes + sizes[i] - overlap)) & (group != group[i]))
-        for j in similar.tolist():
-            if group[j] != group[i]:
-                links.append((i, j))
-                group[group == group[j]] = group[i]
+        _connect(group, i, np.flatnonzero(100 * overlap >= percent * (sizes + sizes[i] - overlap)), links)
     return links
 
 
@@ -172,8 +177,10 @@ def similar_groups(
     blocks = materialize(first.join(heads, "gram").select("block", "_id").distinct(), "blocks")
     tiles = _tiles(blocks, tile_rows)
     light = tiles.join(reps.select("_id", "n", "bins"), "_id")
-    close = materialize(light.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close(percent), "_id long, tile long"), "close_sets")
-    wanted = close.groupBy("_id").agg(F.collect_set("tile").alias("tiles"))
+    close = materialize(light.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close(percent), "src long, dst long"), "close_sets")
+    ends = close.select(F.explode(F.array("src", "dst")).alias("id"))
+    product = connected_components(ends, close).select(F.col("component").alias("block"), F.col("id").alias("_id"))
+    wanted = _tiles(materialize(product, "product_blocks"), tile_rows).groupBy("_id").agg(F.collect_set("tile").alias("tiles"))
     sets = rows.select("_id", "text").join(wanted, "_id").mapInArrow(_sets(n), "tile long, _id long, grams binary")
     links = sets.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links(percent), "src long, dst long")
     joined = connected_components(classes.select(F.col("rep").alias("id")), links)
@@ -201,20 +208,20 @@ def _close(percent: int):
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile", 5000):
             tile, ids, sizes = (table.column(c).to_numpy() for c in ("tile", "_id", "n"))
-            raw, _ = text_buffer(table.column("bins"))
             bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint16).reshape(-1, BINS).astype(np.int32)
             starts = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1])))
             ends = np.concatenate((starts[1:], [len(tile)]))
-            keep = np.zeros(len(tile), bool)
             pairs = ends - starts == 2
             a, b = starts[pairs], starts[pairs] + 1
             most = np.minimum(bins[a], bins[b]).sum(axis=1)
             most = np.where((bins[a] == 65535).any(axis=1), np.minimum(sizes[a], sizes[b]), most)
             both = 100 * most >= percent * (sizes[a] + sizes[b] - most)
-            keep[a], keep[b] = both, both
+            src, dst = ids[a[both]].tolist(), ids[b[both]].tolist()
             for a, b in zip(starts[~pairs].tolist(), ends[~pairs].tolist(), strict=True):
-                keep[a:b] = _near(sizes[a:b], bins[a:b], percent)
-            yield pa.record_batch([pa.array(ids[keep]), pa.array(tile[keep])], names=["_id", "tile"])
+                for i, j in _near(sizes[a:b], bins[a:b], percent):
+                    src.append(ids[a + i])
+                    dst.append(ids[a + j])
+            yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
     return close
 
