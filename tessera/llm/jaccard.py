@@ -30,7 +30,9 @@ from tessera.operators.graph import connected_components
 
 BUCKETS = 1 << 16
 BINS = 128
-TILE_ROWS = 2000
+TILE_ROWS = 1000
+# Terms of the product that are summed at once.
+MOST_TERMS = 500_000
 
 
 def gram_sets(text: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,13 +146,16 @@ def linked_sets(grams: np.ndarray, bounds: np.ndarray, percent: int) -> list[tup
     row = np.repeat(np.arange(len(sizes)), sizes)
     _, column = np.unique(grams, return_inverse=True)
     order = np.argsort(column, kind="stable")
-    members, starts = row[order], np.concatenate(([0], np.cumsum(np.bincount(column))))
+    members, starts = row[order].astype(np.int32), np.concatenate(([0], np.cumsum(np.bincount(column))))
     group, links = np.arange(len(sizes)), []
     for i in range(len(sizes)):
-        mine = column[bounds[i] : bounds[i + 1]]
-        low, count = starts[mine], starts[mine + 1] - starts[mine]
-        at = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        overlap = np.bincount(members[at], minlength=len(sizes))
+        overlap = np.zeros(len(sizes), np.int64)
+        step = max(1, MOST_TERMS // len(sizes))  # a column has at most one entry for each set
+        for a in range(bounds[i], bounds[i + 1], step):
+            mine = column[a : min(a + step, bounds[i + 1])]
+            count = starts[mine + 1] - starts[mine]
+            at = np.repeat(starts[mine] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            overlap += np.bincount(members[at], minlength=len(sizes))
         _connect(group, i, np.flatnonzero(100 * overlap >= percent * (sizes + sizes[i] - overlap)), links)
     return links
 
@@ -245,15 +250,14 @@ def _sets(n: int):
 
 def _links(percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "tile", 500):
+        for table in whole_groups(batches, "tile", 1):
             tile, ids = table.column("tile").to_numpy(), table.column("_id").to_numpy()
             raw, offsets = text_buffer(table.column("grams"))
-            grams = np.frombuffer(raw[offsets[0] : offsets[-1]].tobytes(), np.uint64)
             bounds = (offsets - offsets[0]) // 8
             starts = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1])))
             src, dst = [], []
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(tile)], strict=True):
-                for i, j in linked_sets(grams[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], percent):
+                for i, j in linked_sets(np.frombuffer(raw[offsets[a] : offsets[b]].tobytes(), np.uint64), bounds[a : b + 1] - bounds[a], percent):
                     src.append(ids[a + i])
                     dst.append(ids[a + j])
             yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
