@@ -30,7 +30,7 @@ from tessera.operators.graph import connected_components
 
 BUCKETS = 1 << 16
 BINS = 128
-TILE_ROWS = 1000
+TILE_ROWS = 2000
 # Terms of the product that are summed at once.
 MOST_TERMS = 500_000
 
@@ -239,11 +239,11 @@ def _sets(n: int):
                 grams, bounds = gram_sets(text, offsets[a : b + 1], n)
                 tiles = batch.column("tiles").slice(a, b - a)
                 row = np.repeat(np.arange(b - a), np.asarray(tiles.value_lengths()))
-                sets = [grams[bounds[r] : bounds[r + 1]].tobytes() for r in range(b - a)]
-                for at in range(0, len(row), 1000):
-                    some = row[at : at + 1000]
-                    ids = pa.array(np.asarray(batch.column("_id"))[a + some])
-                    yield pa.record_batch([tiles.flatten().slice(at, 1000), ids, pa.array([sets[r] for r in some], pa.binary())], names=["tile", "_id", "grams"])
+                ids, flat = np.asarray(batch.column("_id"))[a + row], tiles.flatten()
+                # long sets go out a few at a time
+                for low, high in row_chunks(np.concatenate(([0], np.cumsum(8 * np.diff(bounds)[row]))), 2 << 20):
+                    sets = pa.array([grams[bounds[r] : bounds[r + 1]].tobytes() for r in row[low:high]], pa.binary())
+                    yield pa.record_batch([flat.slice(low, high - low), pa.array(ids[low:high]), sets], names=["tile", "_id", "grams"])
 
     return cut
 
