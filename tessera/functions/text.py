@@ -59,7 +59,7 @@ def _class_char(c: str) -> str:
         return "\\" + c
     if ord(c) < 0x20 or ord(c) == 0x7F:
         return f"\\x{ord(c):02X}"
-    return re.sub(r"\s", lambda m: f"\\x{ord(m.group(0)):02X}", c)
+    return re.sub(r"\s", lambda m: f"\\x{{{ord(m.group(0)):X}}}", c)
 
 
 def tokens(col: Column | str, pattern: str) -> Column:

@@ -163,7 +163,7 @@ def top_n_statistics(values: DataFrame, col: str = "cnt") -> DataFrame:
         F.col("s").cast("bigint").alias("sum"),
         F.col("lo").cast("bigint").alias("min"),
         F.col("hi").cast("bigint").alias("max"),
-        F.when(F.col("n") > 0, F.expr("cast(sq - 2 * mean * s + n * mean * mean as decimal(38,0)) div n"))
+        F.when(F.col("n") > 0, F.expr("cast(sq - 2 * mean * s + cast(n as decimal(19,0)) * mean * mean as decimal(38,0)) div n"))
         .cast("bigint")
         .alias("var"),
     )

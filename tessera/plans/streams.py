@@ -20,9 +20,7 @@ PUTS_TABLE = "cell_puts"
 
 
 def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return words.read_stream(
-        spark, data_dir, words.STREAM_LINES_SCHEMA, f"{STREAM_TABLE}.parquet", max_files_per_trigger
-    )
+    return words.read_table_stream(spark, data_dir, STREAM_TABLE, words.STREAM_LINES_SCHEMA, max_files_per_trigger)
 
 
 def _dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -139,7 +137,7 @@ def stream_cell_upsert(
     families = read_table(spark, data_dir, "table_families", spread=False)
     ensure_all(spark, db, families)
     ckpt = checkpoint or fresh_dir(spark, "checkpoints", "stream_cell_upsert")
-    puts = words.read_stream(spark, data_dir, cells.CELL_PUTS_SCHEMA, f"{PUTS_TABLE}.parquet", max_files_per_trigger)
+    puts = words.read_table_stream(spark, data_dir, PUTS_TABLE, cells.CELL_PUTS_SCHEMA, max_files_per_trigger)
     quarantine = fresh_dir(spark, "quarantine", "stream_cell_upsert")
     cells.start_cell_upsert(puts, db, families, quarantine, ckpt).awaitTermination()
     return latest_all(spark, db)

@@ -26,12 +26,14 @@ def labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_named_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(line_no, name, features)`` of every valid spec line (quotes kept in names)."""
+    """``(line_no, name, features)`` of every valid spec line (quotes kept in names); the others are quarantined."""
+    vectors.named_vector_rejects(spec_lines(spark, data_dir)).write.parquet(fresh_dir(spark, "quarantine", "spec_lines"))
     return vectors.parse_named_vectors(spec_lines(spark, data_dir))
 
 
 def parse_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(line_no, set_name, features, label)``; the label is null on test lines."""
+    """``(line_no, set_name, features, label)``, the label null on test lines; invalid lines are quarantined."""
+    vectors.labeled_vector_rejects(labeled_lines(spark, data_dir)).write.parquet(fresh_dir(spark, "quarantine", "labeled_lines"))
     return vectors.parse_labeled_vectors(labeled_lines(spark, data_dir))
 
 
@@ -40,10 +42,6 @@ def vector_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.vector_line_rejects(spec_lines(spark, data_dir), labeled_lines(spark, data_dir))
 
 
-def _quarantine(spark: SparkSession, data_dir: str, job: str) -> None:
-    vector_line_rejects(spark, data_dir).write.parquet(fresh_dir(spark, "quarantine", job))
-
-
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(parse_named_vectors(spark, data_dir), "parsed")
 
@@ -56,12 +54,16 @@ def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
 
 def kmeans_cars_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
     """``(cluster, names)``: k-means groups of the spec vectors, written as ``(cluster,[a, b])`` lines."""
-    _quarantine(spark, data_dir, "kmeans_cars_job")
     groups = materialize(ml.cluster_members(kmeans_assignments(spark, data_dir, k)), "groups")
     write_lines(groups, tuple_line("cluster", list_text("names")), output_dir(spark, "kmeans_cars_job", out_dir))
     return groups
 
 
+def kmeans_cars_members(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """``(line_no, name, cluster)``: the fitted group of every spec vector, one row each."""
+    return kmeans_assignments(spark, data_dir, k).select("line_no", "name", F.col("cluster").cast("int").alias("cluster"))
+
+
 def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """``(cluster, members, centre)``: each fitted cluster's size and centre (the mean of its members)."""
     prof = ml.cluster_profile(kmeans_assignments(spark, data_dir, k), mean_col="centre")
@@ -95,7 +97,6 @@ def random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Written as ``(prediction,[x,y,...])`` lines.
     """
-    _quarantine(spark, data_dir, "random_forest_job")
     train, test = _forest_inputs(spark, data_dir)
     model = ml.forest_fit(train)
     pred = materialize(ml.forest_predict(test, model, "hard").select("line_no", "prediction", "features"), "pred")

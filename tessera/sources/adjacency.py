@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 # Together with "no run of 19 digits" this is "an id, optional colon, then ids separated by runs of
 # spaces, each id 1 to 18 digits", checked without repeated groups, so very long lines cannot
 # exhaust the regex engine's stack.
-LINE_SHAPE = "^[0-9]+:?( [ 0-9]*)?$"
+LINE_SHAPE = r"^[0-9]+:?( [ 0-9]*)?\z"
 ID_TOO_LONG = "[0-9]{19}"
 
 

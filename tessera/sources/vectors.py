@@ -14,7 +14,7 @@ from tessera.functions.text import trim_control
 
 # A decimal number as the original parsers accepted it: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _fields(line: str) -> Column:
@@ -80,13 +80,22 @@ def parse_labeled_vectors(lines: DataFrame, width: int = 8, label_sets: tuple[st
 
 def vector_line_rejects(spec_lines: DataFrame, labeled_lines: DataFrame) -> DataFrame:
     """Quarantine of both vector files: ``(source, line_no, line)`` for every non-blank invalid line."""
-    spec = classify_named_vectors(spec_lines).where(F.col("status") == "invalid")
-    lab = classify_labeled_vectors(labeled_lines).where(F.col("status") == "invalid")
+    spec, lab = named_vector_rejects(spec_lines), labeled_vector_rejects(labeled_lines)
     return spec.select(F.lit("spec_lines").alias("source"), "line_no", "line").unionByName(
         lab.select(F.lit("labeled_lines").alias("source"), "line_no", "line")
     )
 
 
+def named_vector_rejects(lines: DataFrame) -> DataFrame:
+    """``(line_no, line)`` of the non-blank lines that are no named vector."""
+    return classify_named_vectors(lines).where(F.col("status") == "invalid").select("line_no", "line")
+
+
+def labeled_vector_rejects(lines: DataFrame) -> DataFrame:
+    """``(line_no, line)`` of the non-blank lines that are no labelled vector."""
+    return classify_labeled_vectors(lines).where(F.col("status") == "invalid").select("line_no", "line")
+
+
 def _numbered_lines(spark, path: str) -> DataFrame:
     from tessera.sources.text import read_lines
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import STREAM_STOP_WORDS, trim_control
 from tessera.operators.words import remove_stop_words, split_words
+from tessera.session import is_folder, table_path
 
 STREAM_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, arrived_at timestamp, text string"
 
@@ -43,6 +44,16 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream one Parquet table of a data folder, stored as a single file or as a folder of part files."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema, None, max_files_per_trigger)
+    return read_stream(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines (column ``text``) of the text files arriving in a folder."""
     reader = spark.readStream.option("lineSep", "\n")
@@ -143,7 +154,7 @@ def cumulative_score(top: DataFrame) -> DataFrame:
     This is how a ranker that adds up every running count it receives scores words; it orders
     words exactly as their counts do.
     """
-    return top.withColumn("score", (F.col("cnt") * (F.col("cnt") + 1) / 2).cast("bigint"))
+    return top.withColumn("score", F.expr("cast(cast(cnt as decimal(20,0)) * (cnt + 1) div 2 as bigint)"))
 
 
 def start_top_words(
