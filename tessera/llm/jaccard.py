@@ -29,7 +29,8 @@ from tessera.llm.tables import keyed, row_chunks, text_buffer
 from tessera.operators.graph import connected_components
 
 BUCKETS = 1 << 16
-BINS = 128
+# Bins of a set's histogram. Unlike sets of up to some ten thousand n-grams stay apart with this many.
+BINS = 512
 TILE_ROWS = 2000
 # Terms of the product that are summed at once.
 MOST_TERMS = 500_000
@@ -91,13 +92,13 @@ def _signatures(levels: np.ndarray, n: int, percent: int):
                 sizes = np.diff(bounds)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 whole = PrefixHash(grams).ranges(bounds[:-1], sizes)
-                bins = np.bincount(row * BINS + (grams >> np.uint64(57)).astype(np.int64), minlength=len(sizes) * BINS)
+                bins = np.bincount(row * BINS + (grams >> np.uint64(55)).astype(np.int64), minlength=len(sizes) * BINS)
                 level = levels[(grams % np.uint64(BUCKETS)).astype(np.int64)]
                 order = np.lexsort((grams, level, row))
                 first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
                 keep = np.arange(len(row)) - bounds[row] < first[row]
                 ends = np.concatenate(([0], np.cumsum(first))).astype(np.int32)
-                histogram = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * BINS), len(sizes), [None, pa.py_buffer(np.minimum(bins, 65535).astype(np.uint16))])
+                histogram = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BINS), len(sizes), [None, pa.py_buffer(np.minimum(bins, 255).astype(np.uint8))])
                 yield pa.record_batch(
                     [
                         batch.column("_id").slice(a, b - a),
@@ -123,12 +124,12 @@ def _connect(group: np.ndarray, i: int, others: np.ndarray, links: list[tuple[in
 def _near(sizes: np.ndarray, bins: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect the sets of a tile whose sizes and histograms allow the similarity."""
     group, links = np.arange(len(sizes)), []
-    full = (bins == 65535).any(axis=1)
+    full, columns = (bins == 255).any(axis=1), np.ascontiguousarray(bins.T)
     for a in range(0, len(sizes), 64):
         some = slice(a, a + 64)
-        most = np.zeros((len(sizes[some]), len(sizes)), np.int64)
+        most = np.zeros((len(sizes[some]), len(sizes)), np.int32)
         for k in range(BINS):
-            most += np.minimum(bins[some, k][:, None], bins[:, k][None, :])
+            most += np.minimum(columns[k, some][:, None], columns[k][None, :])
         most = np.where(full[None, :], np.minimum(sizes[some][:, None], sizes[None, :]), most)
         close = 100 * most >= percent * (sizes[some][:, None] + sizes[None, :] - most)
         for i, row in enumerate(close, a):
@@ -213,13 +214,13 @@ def _close(percent: int):
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile", 5000):
             tile, ids, sizes = (table.column(c).to_numpy() for c in ("tile", "_id", "n"))
-            bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint16).reshape(-1, BINS).astype(np.int32)
+            bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
             starts = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1])))
             ends = np.concatenate((starts[1:], [len(tile)]))
             pairs = ends - starts == 2
             a, b = starts[pairs], starts[pairs] + 1
-            most = np.minimum(bins[a], bins[b]).sum(axis=1)
-            most = np.where((bins[a] == 65535).any(axis=1), np.minimum(sizes[a], sizes[b]), most)
+            most = np.minimum(bins[a], bins[b]).sum(axis=1, dtype=np.int64)
+            most = np.where((bins[a] == 255).any(axis=1), np.minimum(sizes[a], sizes[b]), most)
             both = 100 * most >= percent * (sizes[a] + sizes[b] - most)
             src, dst = ids[a[both]].tolist(), ids[b[both]].tolist()
             for a, b in zip(starts[~pairs].tolist(), ends[~pairs].tolist(), strict=True):
