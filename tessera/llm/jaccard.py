@@ -32,6 +32,8 @@ BUCKETS = 1 << 16
 # Bins of a set's histogram. Unlike sets of up to some ten thousand n-grams stay apart with this many.
 BINS = 512
 TILE_ROWS = 2000
+# N-grams of all sets of a tile. A task holds one tile of sets at a time, at some 60 bytes for each n-gram.
+TILE_GRAMS = 3_000_000
 # Terms of the product that are summed at once.
 MOST_TERMS = 500_000
 
@@ -181,12 +183,14 @@ def similar_groups(
     first = reps.select("_id", F.explode("first").alias("gram"))
     heads = materialize(first.groupBy("gram").agg(F.min("_id").alias("block"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows"), "shared_grams")
     blocks = materialize(first.join(heads, "gram").select("block", "_id").distinct(), "blocks")
-    tiles = _tiles(blocks, tile_rows)
+    tiles = _tiles(blocks.withColumn("load", F.lit(1)), tile_rows)
     light = tiles.join(reps.select("_id", "n", "bins"), "_id")
     close = materialize(light.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close(percent), "src long, dst long"), "close_sets")
     ends = close.select(F.explode(F.array("src", "dst")).alias("id"))
     product = connected_components(ends, close).select(F.col("component").alias("block"), F.col("id").alias("_id"))
-    wanted = _tiles(materialize(product, "product_blocks"), tile_rows).groupBy("_id").agg(F.collect_set("tile").alias("tiles"))
+    load = F.greatest("n", F.lit(TILE_GRAMS // tile_rows)).alias("load")
+    product = materialize(product.join(signed.select("_id", "n"), "_id").select("block", "_id", load), "product_blocks")
+    wanted = _tiles(product, TILE_GRAMS).groupBy("_id").agg(F.collect_set("tile").alias("tiles"))
     sets = rows.select("_id", "text").join(wanted, "_id").mapInArrow(_sets(n), "tile long, _id long, grams binary")
     links = sets.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links(percent), "src long, dst long")
     joined = connected_components(classes.select(F.col("rep").alias("id")), links)
@@ -198,11 +202,13 @@ def similar_groups(
     return out.join(owner, "component").select(F.col("key").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
-def _tiles(blocks: DataFrame, tile_rows: int) -> DataFrame:
-    """``(tile, _id)``: each block as one tile, or as all pairs of its parts if it has over ``tile_rows`` rows."""
-    crowded = materialize(
-        blocks.groupBy("block").count().where(F.col("count") > tile_rows).select("block", F.ceil(F.col("count") * 2 / tile_rows).cast("int").alias("parts")), "crowded_blocks"
-    )
+def _tiles(blocks: DataFrame, most: int) -> DataFrame:
+    """``(tile, _id)``: each block as one tile, or as all pairs of its parts if its rows' ``load`` is over ``most``.
+
+    Two parts together have about that load; a block has no more parts than rows.
+    """
+    filled = blocks.groupBy("block").agg(F.sum("load").alias("load"), F.count(F.lit(1)).alias("rows")).where((F.col("load") > most) & (F.col("rows") > 2))
+    crowded = materialize(filled.select("block", F.least("rows", F.ceil(F.col("load") * 2 / most)).cast("int").alias("parts")), "crowded_blocks")
     dealt = blocks.join(crowded, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("_id"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
