@@ -49,10 +49,6 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
     return numbered
 
 
-# Stage folders written by ``materialize`` in this process; only these may be released.
-_STAGES: dict[int, str] = {}
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and return a DataFrame reading it.
 
@@ -65,7 +61,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, "stages", name)
     df.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
-    _STAGES[id(stored)] = path
+    stored._stage_path = path  # only a DataFrame made here carries one, so only its folder can be released
     return stored
 
 
@@ -81,7 +77,7 @@ def release(df: DataFrame) -> None:
     Iterative jobs call this for the rounds they have moved past, so their disk use stays at a few
     rounds instead of growing with the number of rounds. Other DataFrames are left alone.
     """
-    path = _STAGES.pop(id(df), None)
+    path = df.__dict__.pop("_stage_path", None)
     if path is None:
         return
     spark = df.sparkSession

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import materialize, materialize_counted, release
-from tessera.session import shared_root
+from tessera.functions.plans import materialize, release
+from tessera.session import fresh_dir, shared_root
 
 
 class NotConvergedError(RuntimeError):
@@ -46,8 +46,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        previous, e = e, materialize(_small_star(_large_star(e)), "star_edges")
+        # Stored minima make both sides of the large-star join plain shuffles, which adaptive execution can
+        # split where one centre holds most edges.
+        smallest = materialize(_min_smaller(e), "smallest")
+        previous, e = e, materialize(_small_star(_large_star(e, smallest)), "star_edges")
         release(previous)
+        release(smallest)
     else:
         if not _is_star_forest(e):
             raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
@@ -60,8 +64,8 @@ def _min_smaller(e: DataFrame) -> DataFrame:
     return e.groupBy("a").agg(F.min("b").alias("m"))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    m = _min_smaller(e).withColumnRenamed("a", "b")
+def _large_star(e: DataFrame, smallest: DataFrame) -> DataFrame:
+    m = smallest.withColumnRenamed("a", "b")
     return e.join(m, "b", "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
 
 
@@ -96,49 +100,64 @@ def shortest_paths(
     """``(id, distance)``: fewest directed edges from ``source``; 0 at the source, null if unreachable.
 
     Breadth-first search that only expands the newest frontier: each round joins the frontier to the
-    edges, removes vertices already reached and stores the new level, whose row count (read from the
-    stored copy) tells the loop whether the search is over. The edges are
-    deduplicated, stripped of self-links and written once to the shared folder, so every round starts
-    from stored edges; adaptive execution broadcasts the frontier while it is small and shuffles it
+    edges, removes vertices already reached and stores the new level, whose row count tells the loop
+    whether the search is over. All levels are sub-folders of one folder, read as a single scan, so the
+    plan of a round does not grow with the depth. The edges are deduplicated, stripped of self-links and
+    stored once; adaptive execution broadcasts the frontier while it is small and shuffles it
     otherwise. If ``source`` is not a vertex every distance is null. ``unreachable`` replaces null,
     e.g. 2147483647 for the classic sentinel.
     """
     spark = vertices.sparkSession
     shared_root(spark)
     ids = vertices.select("id").distinct()
-    # Every round reads all edges: keep them in memory (spilling to disk) as well.
-    adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency").cache()
-    frontier, size = materialize_counted(
-        ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("distance")), "level"
-    )
-    levels = [frontier]
-    depth = 0
-    while size > 0:
+    adj = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "adjacency")
+    visited, kind = fresh_dir(spark, "stages", "levels"), ids.schema["id"].dataType.simpleString()
+
+    def store(level: DataFrame, depth: int) -> DataFrame:
+        level.write.parquet(f"{visited}/distance={depth}")
+        return spark.read.schema(f"id {kind}").parquet(f"{visited}/distance={depth}")
+
+    depth, frontier = 0, store(ids.where(F.col("id") == F.lit(source)), 0)
+    reached = spark.read.schema(f"id {kind}, distance bigint")
+    while not frontier.isEmpty():
         if depth >= max_rounds:
             raise NotConvergedError(f"shortest paths did not settle in {max_rounds} rounds")
         depth += 1
-        reached = _union_all(levels).select("id")
-        nxt, size = materialize_counted(
-            frontier.join(adj, frontier["id"] == adj["src"])
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(reached, "id", "left_anti")
-            .select("id", F.lit(depth).cast("bigint").alias("distance")),
-            "level",
-        )
-        levels.append(nxt)
-        frontier = nxt
-    adj.unpersist()
+        found = frontier.join(adj, frontier["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
+        frontier = store(found.join(reached.parquet(visited).select("id"), "id", "left_anti"), depth)
     release(adj)
-    dist = _union_all(levels)
-    out = ids.join(dist, "id", "left")
+    out = ids.join(reached.parquet(visited), "id", "left")
     if unreachable is not None:
         out = out.select("id", F.coalesce("distance", F.lit(unreachable).cast("bigint")).alias("distance"))
     return out.select("id", "distance")
 
 
-def _union_all(dfs: list[DataFrame]) -> DataFrame:
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
+def page_rank(
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_rounds: int = 200
+) -> DataFrame:
+    """``(id, rank)``: the PageRank of each vertex; ranks sum to 1.
+
+    A vertex passes its rank on in equal parts over its outgoing edges, of which repeated ones and
+    self-links count; what vertices without outgoing edges hold is dealt to all vertices equally. Rounds
+    go on until no rank changes by more than the share ``tolerance``; ranks that have not settled after
+    ``max_rounds`` raise an error. An empty graph gives no rows.
+    """
+    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("leaving"))
+    shares = materialize(links.join(leaving, "src").select("src", "dst", (F.col("links") / F.col("leaving")).alias("share")), "shares")
+    ids = vertices.select("id").distinct()
+    kept = ids.join(leaving.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left")
+    base = materialize(kept.select("id", F.coalesce("sink", F.lit(True)).alias("sink")), "vertices")
+    n = base.count()
+    ranks = materialize(base.select("id", "sink", F.lit(1.0 / max(n, 1)).alias("rank"), F.lit(1.0).alias("change")), "ranks")
+    for _ in range(max_rounds):
+        change, held = ranks.agg(F.max("change"), F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0))).first()
+        if change is None or change <= tolerance:
+            return ranks.select("id", "rank")
+        passed = ranks.join(shares, ranks["id"] == shares["src"]).groupBy(F.col("dst").alias("id"))
+        passed = passed.agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
+        rank = F.lit((1 - damping) / n + damping * held / n) + damping * F.coalesce("passed", F.lit(0.0))
+        new = ranks.join(passed, "id", "left").select("id", "sink", rank.alias("rank"), (F.abs(rank - F.col("rank")) / F.col("rank")).alias("change"))
+        previous, ranks = ranks, materialize(new, "ranks")
+        release(previous)
+    raise NotConvergedError(f"page ranks did not settle in {max_rounds} rounds")

@@ -20,25 +20,29 @@ def to_edges(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").alias("src"), F.explode("targets").alias("dst"))
 
 
+def _mentions(pages: DataFrame) -> DataFrame:
+    """``(page_id, hit)``: 0 for each line's head and 1 for each of its links, in one pass over the lines."""
+    head = F.array(F.struct(F.col("page_id"), F.lit(0).alias("hit")))
+    links = F.transform("targets", lambda t: F.struct(t.alias("page_id"), F.lit(1).alias("hit")))
+    return pages.select(F.inline(F.concat(head, links)))
+
+
 def all_pages(pages: DataFrame) -> DataFrame:
     """Every id that heads a line or is a link target, once."""
-    heads = pages.select("page_id")
-    targets = pages.select(F.explode("targets").alias("page_id"))
-    return heads.unionByName(targets).distinct()
+    return _mentions(pages).select("page_id").distinct()
 
 
 def in_degree(pages: DataFrame) -> DataFrame:
     """``(page_id, in_links)`` for every page of ``all_pages``."""
-    heads = pages.select("page_id", F.lit(0).alias("hit"))
-    hits = pages.select(F.explode("targets").alias("page_id"), F.lit(1).alias("hit"))
-    return heads.unionByName(hits).groupBy("page_id").agg(F.sum("hit").cast("bigint").alias("in_links"))
+    return _mentions(pages).groupBy("page_id").agg(F.sum("hit").cast("bigint").alias("in_links"))
 
 
 def orphan_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their own line and no incoming link (a self-link counts as incoming)."""
-    heads = pages.select("page_id").distinct()
-    targets = pages.select(F.explode("targets").alias("page_id"))
-    return heads.join(targets, "page_id", "left_anti")
+    """Pages with their own line and no incoming link (a self-link counts as incoming).
+
+    These are the pages with no link among their mentions: what is no target heads a line.
+    """
+    return in_degree(pages).where("in_links = 0").select("page_id")
 
 
 def top_linked_pages(degrees: DataFrame, n: int = 10) -> DataFrame:

@@ -54,6 +54,27 @@ def _location(spark: SparkSession, database: str, name: str) -> str:
     return f"{db.locationUri.rstrip('/')}/{name}"
 
 
+def withdrawn_path(spark: SparkSession, database: str) -> str:
+    """Folder of the ids of puts that were stored in part before a later row made them invalid.
+
+    Its name is no table name. Reads leave the cells of these puts out.
+    """
+    return _location(spark, database, "withdrawn.puts")
+
+
+def rejected_path(spark: SparkSession, database: str) -> str:
+    """Folder of the rejected puts of a database that a stream fills."""
+    return _location(spark, database, "rejected.puts")
+
+
+def stored_cells_of(spark: SparkSession, database: str, name: str, puts: DataFrame, low: int, high: int) -> DataFrame:
+    """Stored cells of the given ``put_id`` values, which lie in ``low`` to ``high``.
+
+    Puts arrive roughly in order of their ids, so the range skips most of the stored row groups.
+    """
+    return _stored(spark, database, name).where(F.col("put_id").between(low, high)).join(puts, "put_id", "left_semi")
+
+
 def create_table(spark: SparkSession, database: str, name: str, families: Iterable[str]) -> None:
     """Create an empty wide table with the given families. Fails if the table exists."""
     fams = sorted(set(families))
@@ -116,7 +137,7 @@ def validate_puts(puts: DataFrame, families: DataFrame) -> DataFrame:
     """
     cells = puts.select("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts")
     fam = bounded_broadcast(families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True)))
-    checked = cells.join(fam, ["table_name", "family"], "left")
+    checked = cells.join(fam, ["table_name", "family"], "left").repartition("put_id")
     by_put = Window.partitionBy("put_id")
     by_cell = Window.partitionBy("put_id", "family", "qualifier")
     conflict = (F.min("value").over(by_cell) != F.max("value").over(by_cell)).cast("int")
@@ -160,18 +181,32 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
         F.raise_error(F.concat(F.lit(f"put to an undeclared family of {name}: "), F.col("family")))
     )
     checked = cells.withColumn("family", family.cast("string"))
-    stored = _stored(spark, database, name).select("put_id", "family", "qualifier")
+    low, high = cells.agg(F.min("put_id"), F.max("put_id")).first()
+    if low is None:
+        return
+    # Only the stored puts of this range can repeat.
+    stored = _stored(spark, database, name).where(F.col("put_id").between(low, high)).select("put_id", "family", "qualifier")
     new = checked.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
     fresh = new.join(stored, ["put_id", "family", "qualifier"], "left_anti").select(*CELL_ORDER)
     # Files sorted by row key give tight row-group statistics, so key lookups skip most row groups.
     fresh.sortWithinPartitions("family", "row_key").write.insertInto(_q(database, name))
 
 
-def latest_cells(spark: SparkSession, database: str, name: str, where: Column | None = None) -> DataFrame:
-    """``(row_key, family, qualifier, value, put_ts, put_id)``: the latest value of every cell."""
+def latest_cells(
+    spark: SparkSession, database: str, name: str, where: Column | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """``(row_key, family, qualifier, value, put_ts, put_id)``: the latest value of every cell.
+
+    ``where`` and ``keys``, a table of row keys, choose cells before any are aggregated.
+    """
     log = _stored(spark, database, name)
     if where is not None:
         log = log.where(where)
+    if keys is not None:
+        log = log.join(bounded_broadcast(keys), "row_key", "left_semi")
+    withdrawn = withdrawn_path(spark, database)
+    if path_exists(spark, withdrawn):
+        log = log.join(spark.read.schema("put_id bigint").parquet(withdrawn), "put_id", "left_anti")
     order = F.struct("put_ts", "put_id")
     best = F.max_by(F.struct("value", "put_ts", "put_id"), order)
     return log.groupBy("row_key", "family", "qualifier").agg(best.alias("c")).select(
@@ -197,16 +232,16 @@ def get_rows(
     """
     if isinstance(keys, DataFrame):
         key_df = keys.select(F.col(keys.columns[0]).alias("row_key")).distinct()
-        where = _cell_filter(columns.values())
+        where, wanted = _cell_filter(columns.values()), key_df
     else:
         key_list = list(dict.fromkeys(keys))
         key_df = spark.createDataFrame([(k,) for k in key_list], "row_key string")
-        where = _cell_filter(columns.values()) & F.col("row_key").isin(key_list)
-    cells = latest_cells(spark, database, name, where).withColumn("_spec", F.concat_ws(":", "family", "qualifier"))
+        where, wanted = _cell_filter(columns.values()) & F.col("row_key").isin(key_list), None
+    cells = latest_cells(spark, database, name, where, wanted).withColumn("_spec", F.concat_ws(":", "family", "qualifier"))
     picked = cells.groupBy("row_key").agg(
         *[F.max(F.when(F.col("_spec") == spec, F.col("value"))).alias(out) for out, spec in columns.items()]
     )
-    return bounded_broadcast(key_df).join(picked, "row_key", "left").select("row_key", *columns.keys())
+    return key_df.join(picked, "row_key", "left").select("row_key", *columns.keys())
 
 
 def scan_table(spark: SparkSession, database: str, name: str, columns: Iterable[str]) -> DataFrame:
@@ -229,6 +264,19 @@ def scan_columns(spark: SparkSession, database: str, name: str, columns: Mapping
     )
 
 
+def cell_history(accepted: DataFrame) -> DataFrame:
+    """Every value that each cell has held: ``(table_name, row_key, family, qualifier, value, valid_from, valid_to)``.
+
+    Of the puts to a cell at one instant that with the largest id counts. A period lasts until the value
+    changes; ``valid_to`` is null for the current one. Late puts take their place by ``put_ts``.
+    """
+    cell = ["table_name", "row_key", "family", "qualifier"]
+    held = accepted.groupBy(*cell, "put_ts").agg(F.max_by("value", "put_id").alias("value"))
+    in_time = Window.partitionBy(*cell).orderBy("put_ts")
+    begins = held.withColumn("_before", F.lag("value").over(in_time)).where(~F.col("value").eqNullSafe(F.col("_before")))
+    return begins.select(*cell, "value", F.col("put_ts").alias("valid_from"), F.lead("put_ts").over(in_time).alias("valid_to"))
+
+
 def snapshot(spark: SparkSession, database: str, name: str) -> DataFrame:
     """``(row_key, cells)``: every row with a map from ``family:qualifier`` to its latest value."""
     cells = latest_cells(spark, database, name)

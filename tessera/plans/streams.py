@@ -9,8 +9,12 @@ several micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tessera.functions.plans import materialize
+from tessera.operators.widetable import rejected_path
+from tessera.operators.words import remove_stop_words, split_words
 from tessera.plans.common import output_dir, stop_words
 from tessera.session import fresh_dir, read_table
 from tessera.streaming import cells, words
@@ -126,20 +130,68 @@ def stream_cell_upsert(
     database: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Apply the put log as a stream to the wide tables; return the latest value of every cell.
 
+    To continue an earlier run, also in a new process, pass its ``database`` and ``checkpoint``, and the
+    database's ``location`` if it is not the default one.
     Columns ``(table_name, row_key, family, qualifier, value, put_ts, put_id)``.
     """
-    from tessera.plans.widetables import ensure_all, latest_all, new_database
+    from tessera.plans.widetables import ensure_all, latest_all, new_database, reopen_database
 
     db = database or new_database(spark)
+    reopen_database(spark, db, location)
     families = read_table(spark, data_dir, "table_families", spread=False)
     ensure_all(spark, db, families)
     ckpt = checkpoint or fresh_dir(spark, "checkpoints", "stream_cell_upsert")
     puts = words.read_table_stream(spark, data_dir, PUTS_TABLE, cells.CELL_PUTS_SCHEMA, max_files_per_trigger)
-    quarantine = fresh_dir(spark, "quarantine", "stream_cell_upsert")
-    cells.start_cell_upsert(puts, db, families, quarantine, ckpt).awaitTermination()
+    cells.start_cell_upsert(puts, db, families, rejected_path(spark, db), ckpt).awaitTermination()
     return latest_all(spark, db)
 
 
+def _daily_counts(spark: SparkSession, data_dir: str, name: str, split, out_dir: str | None, checkpoint: str | None) -> DataFrame:
+    """``(day, word, cnt)``: per word and UTC day of arrival, how often it occurred up to that day's end.
+
+    The stream counts words per day, so lines that reach the stream late or in any order still count for
+    the day on which they arrived. Each day of the input also has a row with a null word.
+    """
+    out, ckpt = _dirs(spark, name, out_dir, checkpoint)
+    day = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    lines = line_stream(spark, data_dir).withColumn("day", day)
+    found = split(lines).unionByName(lines.select("day", F.lit(None).cast("string").alias("word")))
+    # a day's marker is one row per line: partial aggregation leaves one for each task
+    words.start_counts(found.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")), out, ckpt).awaitTermination()
+    daily = spark.read.parquet(out).groupBy("day", "word").agg(F.max("cnt").alias("cnt"))
+    so_far = Window.partitionBy("word", F.when(F.col("word").isNull(), F.col("day"))).orderBy("day")
+    return daily.select("day", "word", F.sum("cnt").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("cnt"))
+
+
+def stream_word_count_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """``(day, word, cnt)``: after each day of the stream, the new count of every word that occurred on it."""
+    split = lambda lines: split_words(lines, keep=["day"])
+    return _daily_counts(spark, data_dir, "stream_word_count_updates", split, out_dir, checkpoint).where("word IS NOT NULL")
+
+
+def stream_top_words_timeline(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, n: int = 10
+) -> DataFrame:
+    """``(day, position, word, cnt)``: the top ``n`` normalized words since the stream began, after each day.
+
+    A word can only enter the list on a day on which it occurs, and then it is among the first ``n`` of that
+    day's updated words. Only such words are followed through the days between their occurrences.
+    """
+    stop = stop_words(spark, data_dir, "stream")
+    split = lambda lines: remove_stop_words(split_words(lines, keep=["day"]).withColumn("word", F.lower("word")), stop).select("day", "word")
+    counts = materialize(_daily_counts(spark, data_dir, "stream_top_words_timeline", split, out_dir, checkpoint), "daily_counts")
+    days, counts = counts.where("word IS NULL").select("day").distinct(), counts.where("word IS NOT NULL")
+    best = Window.partitionBy("day").orderBy(F.col("cnt").desc(), "word")
+    entering = counts.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n).select("word").distinct()
+    until = F.date_sub(F.lead("day").over(Window.partitionBy("word").orderBy("day")), 1)
+    followed = counts.join(entering, "word", "left_semi").withColumn("until", until)
+    last = days.agg(F.max("day")).first()[0]
+    followed = followed.select(F.explode(F.sequence("day", F.coalesce("until", F.lit(last)))).alias("day"), "word", "cnt")
+    ranked = followed.join(days, "day", "left_semi").withColumn("position", F.row_number().over(best).cast("bigint"))
+    return ranked.where(F.col("position") <= n).select("day", "position", "word", "cnt")

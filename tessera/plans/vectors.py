@@ -109,3 +109,23 @@ def forest_soft_vote_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _forest_inputs(spark, data_dir)
     model = ml.forest_fit(train)
     return ml.forest_predict(test, model, "soft").select("line_no", "prediction", "features")
+
+
+def forest_cross_validation_job(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """``(fold, label, lines, correct)``: how many unseen training lines of each label the forest predicts.
+
+    A line's fold is its number modulo ``folds``; each fold is predicted by a forest fitted on the others.
+    Where the others have no lines, nothing is predicted and ``correct`` is 0.
+    """
+    train, _ = _forest_inputs(spark, data_dir)
+    known = train.where("label IN (0, 1)").withColumn("fold", F.pmod("line_no", F.lit(folds)).cast("bigint"))
+    sizes = {r["fold"]: r["count"] for r in known.groupBy("fold").count().collect()}
+    scored = known.limit(0).withColumn("prediction", F.lit(0.0))
+    for fold in sorted(sizes):
+        rest, held = known.where(F.col("fold") != fold), known.where(F.col("fold") == fold)
+        if len(sizes) > 1:
+            scored = scored.unionByName(ml.forest_predict(held, ml.forest_fit(rest), "hard"))
+        else:
+            scored = held.withColumn("prediction", F.lit(None).cast("double"))
+    hit = F.coalesce((F.col("prediction") == F.col("label")).cast("bigint"), F.lit(0))
+    return scored.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("lines"), F.sum(hit).cast("bigint").alias("correct"))

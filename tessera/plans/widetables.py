@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.plans import materialize
 from tessera.operators import widetable as wt
-from tessera.session import fresh_dir, read_table
+from tessera.session import fresh_dir, read_table, shared_root
 
 # Row keys and cells fetched by the key-lookup job: exact keys (case and blanks matter) and an absent one.
 LOOKUP_KEYS = ("emp0", "emp1", "emp10", "emp2", "EMP1", "emp1 ", "nobody")
@@ -26,10 +26,18 @@ PROFILE_CELLS = {"handle": "profile:handle", "ability": "profile:ability"}
 def new_database(spark: SparkSession, prefix: str = "wide") -> str:
     """Create an empty catalog database in a new folder under the shared folder; return its name."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    wt.open_database(spark, name, fresh_dir(spark, "tables", name))
+    reopen_database(spark, name)
     return name
 
 
+def reopen_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Make a database known to this session, with the tables kept at its location from earlier ones.
+
+    By default it lies below the shared folder, under its own name.
+    """
+    wt.open_database(spark, name, location or f"{shared_root(spark)}/tables/{name}")
+
+
 def _families_by_table(families: DataFrame) -> dict[str, list[str]]:
     out: dict[str, list[str]] = {}
     for r in families.select("table_name", "family").distinct().collect():
@@ -152,3 +160,9 @@ def wide_table_snapshot(spark: SparkSession, data_dir: str, database: str | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def wide_table_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each cell has held, with the period in which it was current."""
+    families = read_table(spark, data_dir, "table_families", spread=False)
+    return wt.cell_history(wt.accepted_cells(wt.validate_puts(read_table(spark, data_dir, "cell_puts"), families)))

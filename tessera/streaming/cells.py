@@ -6,7 +6,9 @@ batch's id, and its accepted cells are appended to their tables. Appends skip ce
 under the same put, so a batch replayed after a restart, or a retried put, changes nothing; reads
 resolve every cell to the latest put by put time, so a late put never hides a newer value.
 
-The rows of one put are expected in the same micro-batch (they arrive together in the log).
+The rows of a put may arrive in several micro-batches. Each batch is therefore judged together with what
+is stored of its puts: a put rejected earlier stays rejected, and a put whose later row is invalid is
+withdrawn, so reads leave its stored cells out.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.plans import materialize
+from tessera.functions.plans import materialize, release
 from tessera.operators import widetable as wt
 
 CELL_PUTS_SCHEMA = (
@@ -23,6 +25,8 @@ CELL_PUTS_SCHEMA = (
     "put_ts timestamp, received_at timestamp"
 )
 
+PUT_COLUMNS = ("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts")
+
 
 def start_cell_upsert(
     puts: DataFrame,
@@ -41,11 +45,31 @@ def start_cell_upsert(
     fams = materialize(families.select("table_name", "family").distinct(), "fams")
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        checked = materialize(wt.validate_puts(df, fams), "checked")
-        wt.rejected_puts(checked).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        ok = wt.accepted_cells(checked)
+        batch = materialize(df.select(*PUT_COLUMNS), "batch")
+        low, high = batch.agg(F.min("put_id"), F.max("put_id")).first()
+        if low is None:
+            return
+        ids, known = batch.select("put_id").distinct(), batch
+        for t in tables:
+            stored = wt.stored_cells_of(spark, database, t, ids, low, high)
+            known = known.unionByName(stored.withColumn("table_name", F.lit(t)).select(*PUT_COLUMNS))
+        checked = materialize(wt.validate_puts(known, fams), "checked")
+        ok, rejected = wt.accepted_cells(checked), wt.rejected_puts(checked)
+        if wt.path_exists(spark, quarantine):
+            earlier = spark.read.schema("put_id bigint, batch_id bigint").parquet(quarantine)
+            earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("put_id").between(low, high)).select("put_id")
+            ok, rejected = ok.join(earlier, "put_id", "left_anti"), rejected.join(earlier, "put_id", "left_anti")
+        # Before the rejects, so that a batch cut short between the two steps finds the same puts again.
+        for t in tables:
+            stored = wt.stored_cells_of(spark, database, t, ids, low, high).select("put_id").distinct()
+            gone = stored.join(rejected.select("put_id"), "put_id", "left_semi")
+            if not gone.isEmpty():
+                gone.write.mode("overwrite").parquet(f"{wt.withdrawn_path(spark, database)}/batch_id={batch_id}/table_name={t}")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         for t in tables:
             wt.put_rows(spark, database, t, ok.where(F.col("table_name") == t))
+        release(checked)
+        release(batch)
 
     writer = puts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -122,7 +122,8 @@ def _previous_top(spark: SparkSession, top_out: str, batch_id: int) -> DataFrame
 
     if not path_exists(spark, top_out):
         return None
-    stored = spark.read.parquet(top_out).where(F.col("batch_id") < batch_id)
+    # With a given schema, a folder that a stopped first attempt left without files reads as no rows.
+    stored = spark.read.schema("word string, cnt bigint, batch_id bigint").parquet(top_out).where(F.col("batch_id") < batch_id)
     last = stored.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -195,6 +196,9 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 # Exact change log: one row per occurrence with the running count.
 
+# Numbers that one array of the log's expansion holds.
+LOG_CHUNK = 100_000
+
 
 def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Occurrences per word within one task (a map-side combine before the stateful shuffle)."""
@@ -219,13 +223,21 @@ def running_count_log(words: DataFrame) -> DataFrame:
 
     Words are first counted inside each task, so a word that fills a third of a batch sends one row
     per task to its state partition. The state is one long per word, kept in the checkpoint, so the
-    numbering continues after a restart. The ranges are expanded after the stateful step.
+    numbering continues after a restart. The ranges are expanded after the stateful step, first into
+    chunks of ``LOG_CHUNK`` numbers, so no array grows with a word's frequency.
     """
     partial = words.select("word").mapInPandas(_partition_counts, "word string, k bigint")
     ranges = partial.groupBy("word").applyInPandasWithState(
         _advance, "word string, start bigint, k bigint", "total bigint", "append", GroupStateTimeout.NoTimeout
     )
-    return ranges.select("word", F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("k"))).alias("cnt"))
+    return number_range(ranges)
+
+
+def number_range(ranges: DataFrame) -> DataFrame:
+    """``(word, cnt)``: the ``k`` numbers after ``start`` of each row ``(word, start, k)``, one row each."""
+    end = F.col("start") + F.col("k")
+    chunks = ranges.where("k > 0").select("word", end.alias("end"), F.explode(F.sequence(F.col("start") + 1, end, F.lit(LOG_CHUNK))).alias("low"))
+    return chunks.select("word", F.explode(F.sequence("low", F.least(F.col("low") + (LOG_CHUNK - 1), F.col("end")))).alias("cnt"))
 
 
 def start_append(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
