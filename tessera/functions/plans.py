@@ -65,12 +65,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return stored
 
 
-def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the number of rows stored (counted from the stored copy)."""
-    stored = materialize(df, name)
-    return stored, stored.count()
-
-
 def release(df: DataFrame) -> None:
     """Delete the folder of a stage made by ``materialize`` in this run, once nothing reads it.
 

@@ -5,16 +5,17 @@ takes the row whose 0-based rank in ascending index order is ``h mod N``. Nothin
 table is stored or split: draws are computed from ``spark.range(n)`` and matched to rows by rank.
 
 Ranks come without a single-task global window. When the unique index is dense (``max - min + 1``
-equals the row count) the rank is ``index - min``. Otherwise the index range is cut at approximate
-quantiles into buckets, rows are counted per bucket (one small row per bucket), and the rank is the
-bucket's offset plus the row number inside the bucket, so each task numbers only its own bucket.
+equals the row count) the rank is ``index - min``. Otherwise the index column alone is range-sorted and
+numbered, and the drawn index values are joined back to their rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.plans import number_rows
+
 DEFAULT_SEED = "alpha-7"
 DEFAULT_DRAWS = 10_000
 
@@ -33,45 +34,25 @@ def draws(spark: SparkSession, seed: str, n: int, population: int) -> DataFrame:
     )
 
 
-def with_rank(df: DataFrame, index_col: str, buckets: int = 64) -> tuple[DataFrame, int]:
-    """Add the 0-based rank of each row in ascending ``index_col`` (a unique column); also return N."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(index_col).alias("lo"), F.max(index_col).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n == 0:
-        return df.withColumn("rank", F.lit(None).cast("bigint")), 0
-    if hi - lo + 1 == n:
-        return df.withColumn("rank", (F.col(index_col) - F.lit(lo)).cast("bigint")), n
-    cuts = sorted(set(df.approxQuantile(index_col, [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = _bucket_expr(index_col, cuts)
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(index_col)) - 1
-    ranked = keyed.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
-    return ranked.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_bucket", "_local", "_offset"
-    ), n
-
+def row_ranks(df: DataFrame, index_col: str) -> tuple[DataFrame, int]:
+    """``(rank, <index_col>)``: 0-based rank of each value of a unique column in ascending order; also their count.
 
-def _bucket_expr(col: str, cuts: list[float]):
-    expr = F.lit(len(cuts))
-    for i in range(len(cuts) - 1, -1, -1):
-        expr = F.when(F.col(col) <= F.lit(cuts[i]), F.lit(i)).otherwise(expr)
-    return expr
+    A gapless column gives its ranks by subtraction. Otherwise the column alone is sorted and numbered.
+    """
+    keys = df.select(index_col)
+    n, low, high = keys.agg(F.count(F.lit(1)), F.min(index_col), F.max(index_col)).first()
+    if n == 0 or high - low + 1 == n:
+        return keys.select((F.col(index_col) - F.lit(low)).cast("bigint").alias("rank"), index_col), n
+    return number_rows(keys, F.col(index_col)).select((F.col("position") - 1).alias("rank"), index_col), n
 
 
 def seeded_sample(df: DataFrame, index_col: str, seed: str = DEFAULT_SEED, n: int = DEFAULT_DRAWS) -> DataFrame:
     """Exactly ``n`` uniform draws with replacement: ``(draw, <columns of df>)``; a row may repeat."""
-    ranked, population = with_rank(df, index_col)
+    ranks, population = row_ranks(df, index_col)
     if population == 0:
         return df.limit(0).select(F.lit(None).cast("bigint").alias("draw"), *df.columns)
-    picks = draws(df.sparkSession, seed, n, population)
-    return picks.join(ranked, "rank").select("draw", *df.columns)
+    picks = draws(df.sparkSession, seed, n, population).join(ranks, "rank").select("draw", index_col)
+    return picks.join(df, index_col).select("draw", *df.columns)
 
 
 def sampled_top_words(
