@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rolling import PrefixHash, mix, word_symbols
+from tessera.llm.rolling import PrefixHash, word_symbols
 from tessera.llm.tables import row_chunks, text_buffer
 
 # Benchmark text that is sent to every task at once; a larger benchmark is matched in several passes.
