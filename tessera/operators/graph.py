@@ -133,31 +133,40 @@ def shortest_paths(
 
 
 def page_rank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_rounds: int = 200
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_rounds: int = 200, stored_every: int = 5
 ) -> DataFrame:
-    """``(id, rank)``: the PageRank of each vertex; ranks sum to 1.
+    """``(id, rank)``: the PageRank of each vertex; ranks sum to 1. Every end of an edge must be a vertex.
 
     A vertex passes its rank on in equal parts over its outgoing edges, of which repeated ones and
-    self-links count; what vertices without outgoing edges hold is dealt to all vertices equally. Rounds
-    go on until no rank changes by more than the share ``tolerance``; ranks that have not settled after
-    ``max_rounds`` raise an error. An empty graph gives no rows.
+    self-links count; what vertices without outgoing edges hold is dealt to all vertices equally. That
+    share is the same for all vertices, as is the undamped part, so it only scales the solution: the rounds
+    leave it out, and the settled ranks are scaled to sum to 1. Every ``stored_every`` rounds are one plan
+    whose result is stored. Rounds go on until no rank changes by more than the share ``tolerance``; ranks
+    that have not settled after ``max_rounds`` raise an error. An empty graph gives no rows.
     """
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
     leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("leaving"))
-    shares = materialize(links.join(leaving, "src").select("src", "dst", (F.col("links") / F.col("leaving")).alias("share")), "shares")
-    ids = vertices.select("id").distinct()
-    kept = ids.join(leaving.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left")
-    base = materialize(kept.select("id", F.coalesce("sink", F.lit(True)).alias("sink")), "vertices")
-    n = base.count()
-    ranks = materialize(base.select("id", "sink", F.lit(1.0 / max(n, 1)).alias("rank"), F.lit(1.0).alias("change")), "ranks")
-    for _ in range(max_rounds):
-        change, held = ranks.agg(F.max("change"), F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0))).first()
-        if change is None or change <= tolerance:
-            return ranks.select("id", "rank")
-        passed = ranks.join(shares, ranks["id"] == shares["src"]).groupBy(F.col("dst").alias("id"))
-        passed = passed.agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
-        rank = F.lit((1 - damping) / n + damping * held / n) + damping * F.coalesce("passed", F.lit(0.0))
-        new = ranks.join(passed, "id", "left").select("id", "sink", rank.alias("rank"), (F.abs(rank - F.col("rank")) / F.col("rank")).alias("change"))
+    share = F.lit(damping) * F.col("links") / F.col("leaving")
+    shares = materialize(links.join(leaving, "src").select("src", "dst", share.alias("share")), "shares")
+    ids = materialize(vertices.select("id").distinct(), "vertices")
+    ranks, rounds = ids.select("id", F.lit(1 / (1 - damping)).alias("rank")), 0  # their mean if every vertex has outgoing edges
+    while rounds < max_rounds:
+        steps = min(stored_every, max_rounds - rounds)
+        new = ranks
+        for _ in range(steps):
+            before, new = new, _passed_ranks(new, shares, ids)
+        change = F.abs(F.col("rank") - F.col("before")) / F.col("rank")
+        new = new.join(before.select("id", F.col("rank").alias("before")), "id").select("id", "rank", change.alias("change"))
         previous, ranks = ranks, materialize(new, "ranks")
         release(previous)
+        rounds += steps
+        largest, total = ranks.agg(F.max("change"), F.sum("rank")).first()
+        if largest is None or largest <= tolerance:
+            return ranks.select("id", (F.col("rank") / F.lit(total or 1.0)).alias("rank"))
     raise NotConvergedError(f"page ranks did not settle in {max_rounds} rounds")
+
+
+def _passed_ranks(ranks: DataFrame, shares: DataFrame, ids: DataFrame) -> DataFrame:
+    """One round: each vertex gets 1 and what the edges to it pass on, in a single aggregate."""
+    passed = shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("part"))
+    return passed.unionByName(ids.select("id", F.lit(1.0).alias("part"))).groupBy("id").agg(F.sum("part").alias("rank"))

@@ -4,80 +4,38 @@
   parameter, the registers are merged across tasks, and no word list is ever built. The default
   ``rsd=0.007`` gives 2^15 registers, a standard error of about 0.57%, so a 2% bound is 3.5 standard
   errors away.
-- ``heavy_hitters``: mergeable Misra-Gries summaries. Each task reduces its words to at most ``k``
-  counters (pandas inside the task, fed by Arrow batches); the summaries are summed per word in one
-  shuffle and reduced once more. Every estimate is an undercount by at most ``T / (k + 1)`` where
-  ``T`` is the number of words (Agarwal et al., "Mergeable Summaries", PODS 2012), so no exact count
-  of every word is needed and each task sends at most ``k`` rows.
+- ``heavy_hitters``: a frequent-items sketch (``approx_top_k``) of bounded size in each task, merged in
+  one aggregate. Every estimate is an overcount by at most 3.5 over the sketch's table size as a share
+  of all words, so no exact count of every word is needed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import materialize
-from tessera.session import shared_root
-
 
 def approx_distinct(df: DataFrame, col: str = "word", rsd: float = 0.007, out: str = "words") -> DataFrame:
     """One row: the estimated number of distinct values of ``col`` (as a double)."""
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
 
 
-def _prune(summary: pd.Series, k: int) -> pd.Series:
-    """One Misra-Gries reduction: subtract the (k+1)-th largest counter and keep the positive ones."""
-    if len(summary) <= k:
-        return summary
-    delta = summary.nlargest(k + 1).iloc[-1]
-    reduced = summary - delta
-    return reduced[reduced > 0]
-
-
-def _summaries(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch[col]
-            total += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > 4 * k:
-                summary = _prune(summary, k)
-        summary = _prune(summary, k)
-        yield pd.DataFrame(
-            {
-                "word": pd.array(list(summary.index) + [None], dtype="object"),
-                "cnt": pd.array(list(summary.to_numpy()) + [total], dtype="int64"),
-            }
-        )
-
-    return run
-
-
 def heavy_hitters(words: DataFrame, support: float = 0.002, error: float = 0.0005, col: str = "word") -> DataFrame:
-    """Words whose share of all words may reach ``support``, with undercounted estimates ``cnt``.
+    """Words whose share of all words may reach ``support``, with overcounted estimates ``cnt``.
 
-    With ``k = ceil(1/error)`` counters every estimate lies within ``error * T`` below the true count.
-    Reported are the words with an estimate of at least ``(support - error) * T``, so every word with
-    a true count of at least ``support * T`` is reported and no word under ``(support - error) * T``.
+    With ``T`` words in all, every estimate lies within ``error * T`` above the true count. Reported are the
+    words with an estimate of at least ``support * T``, so every word with a true count of that size is
+    reported and no word under ``(support - error) * T``. Nulls are no words.
     """
-    k = math.ceil(1.0 / error)
-    spark = words.sparkSession
-    partial = words.select(F.col(col).alias(col)).where(F.col(col).isNotNull()).mapInPandas(
-        _summaries(col, k), "word string, cnt bigint"
+    if not 0 < error < support:
+        raise ValueError("error must be above 0 and below support")
+    # A sketch table is filled to three quarters, and its error is 3.5 over its size.
+    tracked = math.ceil(3.5 / error * 0.75)
+    most = math.ceil(1 / (support - error))  # no more words can have estimates that large
+    found = words.where(F.col(col).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total")
     )
-    shared_root(spark)
-    merged = materialize(partial.groupBy("word").agg(F.sum("cnt").alias("cnt")), "merged")
-    total = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
-    counters = merged.where(F.col("word").isNotNull())
-    cut = counters.orderBy(F.col("cnt").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("cnt").alias("m"))
-    row = cut.first()
-    delta = row["m"] if row["n"] > k else 0
-    threshold = (support - error) * total
-    est = (F.col("cnt") - F.lit(delta)).cast("bigint")
-    return counters.select("word", est.alias("cnt")).where((F.col("cnt") > 0) & (F.col("cnt") >= F.lit(threshold)))
+    items = found.select("total", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("total"))
+    return items.select(F.col("item").alias("word"), F.col("count").alias("cnt"))

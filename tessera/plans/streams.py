@@ -117,11 +117,13 @@ def stream_top_words_report(
 def stream_running_count_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """``(word, cnt)``: one row per word occurrence, numbered 1..c per word by a stateful counter."""
+    """``(word, cnt)``: one row per word occurrence, numbered 1..c per word by a stateful counter.
+
+    ``out_dir`` receives the totals of the words that each batch updated; the log is expanded from them.
+    """
     out, ckpt = _dirs(spark, "stream_running_count_log", out_dir, checkpoint)
-    log = words.running_count_log(words.stream_words(line_stream(spark, data_dir)))
-    words.start_append(log, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select("word", "cnt")
+    words.start_counts(words.stream_word_count(line_stream(spark, data_dir)), out, ckpt).awaitTermination()
+    return words.running_count_log(spark, out).select("word", "cnt")
 
 
 def stream_cell_upsert(

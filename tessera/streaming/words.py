@@ -13,13 +13,11 @@ did not change cannot enter it, so no batch rereads the whole state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import STREAM_STOP_WORDS, trim_control
 from tessera.operators.words import remove_stop_words, split_words
@@ -200,44 +198,29 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
 LOG_CHUNK = 100_000
 
 
-def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences per word within one task (a map-side combine before the stateful shuffle)."""
-    acc = pd.Series(dtype="int64")
-    for b in batches:
-        acc = acc.add(b["word"].value_counts(), fill_value=0).astype("int64")
-    yield pd.DataFrame({"word": acc.index.astype(object), "k": acc.to_numpy(dtype="int64")})
+def running_count_log(spark: SparkSession, out: str) -> DataFrame:
+    """``(word, cnt, batch_id)``: for a word seen c times so far, the rows (word, 1) ... (word, c).
 
-
-def _advance(key, pdfs, state):
-    """Per word: add this batch's occurrences to the stored total; emit the range of new numbers."""
-    total = state.get[0] if state.exists else 0
-    added = 0
-    for pdf in pdfs:
-        added += int(pdf["k"].sum())
-    state.update((total + added,))
-    yield pd.DataFrame({"word": [key[0]], "start": [total], "k": [added]})
-
-
-def running_count_log(words: DataFrame) -> DataFrame:
-    """``(word, cnt)``: for a word seen c times so far, the rows (word, 1) ... (word, c).
-
-    Words are first counted inside each task, so a word that fills a third of a batch sends one row
-    per task to its state partition. The state is one long per word, kept in the checkpoint, so the
-    numbering continues after a restart. The ranges are expanded after the stateful step, first into
-    chunks of ``LOG_CHUNK`` numbers, so no array grows with a word's frequency.
+    ``out`` is the folder of a counter started with ``start_counts``, whose checkpoint keeps the count of each
+    word over restarts. It stores the new total of every word that a batch updated; the numbers between a
+    word's previous total and that one belong to the batch.
     """
-    partial = words.select("word").mapInPandas(_partition_counts, "word string, k bigint")
-    ranges = partial.groupBy("word").applyInPandasWithState(
-        _advance, "word string, start bigint, k bigint", "total bigint", "append", GroupStateTimeout.NoTimeout
-    )
-    return number_range(ranges)
+    totals = spark.read.parquet(out)
+    before = F.lag("cnt", 1, 0).over(Window.partitionBy("word").orderBy("batch_id"))
+    return number_range(totals.select("word", "batch_id", before.alias("start"), (F.col("cnt") - before).alias("k")))
 
 
 def number_range(ranges: DataFrame) -> DataFrame:
-    """``(word, cnt)``: the ``k`` numbers after ``start`` of each row ``(word, start, k)``, one row each."""
+    """The ``k`` numbers after ``start`` of each row ``(word, start, k)`` as ``cnt``, one row each; other columns stay.
+
+    Ranges are cut into chunks of ``LOG_CHUNK`` numbers and the chunks dealt to all tasks before they are
+    expanded, so neither an array nor a task grows with a word's frequency.
+    """
+    kept = [c for c in ranges.columns if c not in ("start", "k")]
     end = F.col("start") + F.col("k")
-    chunks = ranges.where("k > 0").select("word", end.alias("end"), F.explode(F.sequence(F.col("start") + 1, end, F.lit(LOG_CHUNK))).alias("low"))
-    return chunks.select("word", F.explode(F.sequence("low", F.least(F.col("low") + (LOG_CHUNK - 1), F.col("end")))).alias("cnt"))
+    chunks = ranges.where("k > 0").select(*kept, end.alias("end"), F.explode(F.sequence(F.col("start") + 1, end, F.lit(LOG_CHUNK))).alias("low"))
+    dealt = chunks.repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word", "low")
+    return dealt.select(*kept, F.explode(F.sequence("low", F.least(F.col("low") + (LOG_CHUNK - 1), F.col("end")))).alias("cnt"))
 
 
 def start_append(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -33,7 +33,11 @@ def test_heavy_hitters_with_one_dominant_word(spark):
     df = spark.createDataFrame(rows, "word string").repartition(8)
     got = {r.word: r.cnt for r in heavy_hitters(df, support=0.05, error=0.01).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 0.01 * 9000 <= got["hot"] <= 3000
+    assert 3000 <= got["hot"] <= 3000 + 0.01 * 9000
+
+
+def test_heavy_hitters_of_no_words(spark):
+    assert heavy_hitters(spark.createDataFrame([(None,)], "word string")).collect() == []
 
 
 def test_in_degree_quantiles_rank_bound(spark, sf001):

@@ -60,13 +60,13 @@ def test_running_count_log_continues_after_restart(spark, scratch_dir):
     write_lines(src, "a.parquet", ["x x y"], 0)
 
     def log():
-        return words.running_count_log(words.stream_words(stream(spark, src)))
+        words.start_counts(words.stream_word_count(stream(spark, src)), out, ckpt).awaitTermination()
+        return words.running_count_log(spark, out)
 
-    words.start_append(log(), out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out), "word", "cnt") == [("x", 1), ("x", 2), ("y", 1)]
+    assert rows(log(), "word", "cnt") == [("x", 1), ("x", 2), ("y", 1)]
     write_lines(src, "b.parquet", ["x z"], 10)
-    words.start_append(log(), out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out).where("batch_id = 1"), "word", "cnt") == [("x", 3), ("z", 1)]
+    assert rows(log().where("batch_id = 1"), "word", "cnt") == [("x", 3), ("z", 1)]
+    assert rows(log(), "word", "cnt") == [("x", 1), ("x", 2), ("x", 3), ("y", 1), ("z", 1)]
 
 
 def test_top_words_and_report(spark, scratch_dir):
