@@ -24,11 +24,10 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 def _plain_words(text: np.ndarray, bounds: np.ndarray):
-    """Word hashes that ignore ASCII case and punctuation around words, with the word offsets of the texts."""
+    """Word hashes of lower-case texts without ASCII punctuation, with the word offsets of the texts."""
     raw = text[bounds[0] : bounds[-1]]
-    lower = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
-    keep = (lower >= 97) & (lower <= 122) | (lower >= 48) & (lower <= 57) | (lower >= 128)
-    words, offsets, _, _ = word_symbols(np.where(keep, lower, 32).astype(np.uint8), bounds - bounds[0])
+    keep = (raw >= 97) & (raw <= 122) | (raw >= 48) & (raw <= 57) | (raw >= 128)
+    words, offsets, _, _ = word_symbols(np.where(keep, raw, 32).astype(np.uint8), bounds - bounds[0])
     return words, offsets
 
 
@@ -45,7 +44,7 @@ class ItemBlock:
 
 
 def item_block(rows: list[tuple[int, str | None]], n: int = 4) -> ItemBlock:
-    """Index the n-grams of some ``(item_id, text)`` rows; items of fewer words have their whole text as seed."""
+    """Index the n-grams of some ``(item_id, lower-case text)`` rows; items of fewer than ``n`` words are left out."""
     ids, words, seeds, items, places = [], [], [], [], []
     for item_id, text in rows:
         raw = np.frombuffer((text or "").encode(), np.uint8)
@@ -153,7 +152,7 @@ def _matches(symbols: np.ndarray, bounds: np.ndarray, block: ItemBlock, rare: np
 def _blocks(items: DataFrame, item_col: str, text_col: str, n: int) -> Iterator[ItemBlock]:
     """The benchmark in blocks of bounded size; only one of them is held at a time."""
     held, size = [], 0
-    for r in items.select(F.col(item_col).alias("id"), F.col(text_col).alias("text")).orderBy("id", "text").toLocalIterator():
+    for r in items.select(F.col(item_col).alias("id"), F.lower(text_col).alias("text")).orderBy("id", "text").toLocalIterator():
         if held and size + len(r.text or "") * 4 > BLOCK_BYTES:
             yield item_block(held, n)
             held, size = [], 0
@@ -176,10 +175,11 @@ def find_contamination(
 
     ``score`` is the alignment's score over that of a perfect copy; pairs below ``least`` are left out. An
     n-gram is a rare seed if it occurs at most 100 times, or in a share ``most_common`` of the texts; an
-    item without rare seeds uses all of its n-grams. Positions count words of letters and digits. Items with fewer than ``n`` words
-    and null texts match nothing; repeated rows are reported each. Other columns are ignored.
+    item without rare seeds uses all of its n-grams. Case does not matter, in any script. Positions count words
+    of letters and digits. Items with fewer than ``n`` words and null texts match nothing; repeated rows are
+    reported each. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("key"), F.lower(F.col(text_col).cast("string")).alias("text"))
     total = texts.count()
     kind, item_kind = texts.schema["key"].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
     out = None

@@ -28,7 +28,7 @@ def test_alignment_scores():
 
 def test_copies_are_found_and_others_left(spark):
     rng = random.Random(8)
-    word = lambda: "".join(rng.choice("abcdefghijklmnoprstu") for _ in range(rng.randint(2, 7)))
+    word = lambda: "".join(rng.choice("abcdefghijklmnopéñüжя") for _ in range(rng.randint(2, 7)))
     common = "as we all know from the daily news "
     items = [(i, common + " ".join(word() for _ in range(40))) for i in range(20)] + [(50, None), (51, "too short"), (52, "")]
     filler = lambda: " ".join(word() for _ in range(rng.randint(5, 300)))
