@@ -1,8 +1,9 @@
 """Finding benchmark items in training texts, edited and paraphrased copies included.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. A text that holds seeds of an item is
-aligned with it by Smith-Waterman over words around the seeds, so inserted, dropped and replaced words cost
-a little instead of hiding the copy.
+Word n-grams of the items serve as seeds. A text that holds seeds of an item is aligned with it by
+Smith-Waterman over words around the seeds, so inserted, dropped and replaced words cost a little instead of
+hiding the copy. Around seeds that are rare in the corpus this is done at once; around frequent ones, which may
+be mere phrases, only if enough of the item's words are near for the alignment to score enough.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tessera.llm.tables import row_chunks, text_buffer
 
 # Benchmark text that is sent to every task at once; a larger benchmark is matched in several passes.
 BLOCK_BYTES = 4 << 20
+# Pairs of a text position and an index entry, or of a place and an item's word, that are looked at together.
+PAIRS = 1 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -116,35 +119,71 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _matches(symbols: np.ndarray, bounds: np.ndarray, block: ItemBlock, rare: np.ndarray, least: float):
-    """``(row, item, score, start, end)`` of each aligned pair of text and item that scores enough."""
-    at, first = _hits(symbols, bounds, block)
-    keep = rare[first]
-    at, first = at[keep], first[keep]
-    if not len(at):
-        return
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, in one array."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive entries whose sizes add up to about ``PAIRS``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS)) + 1
+    return (slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)], strict=True))
+
+
+def _places(at: np.ndarray, first: np.ndarray, bounds: np.ndarray, block: ItemBlock, rare: np.ndarray):
+    """``(row, item, a, b, rare)`` arrays: the passages around seeds, and whether one of their seeds is rare.
+
+    Seeds of an item that point to about the same place of the text share a passage.
+    """
     copies = np.searchsorted(block.seeds, block.seeds[first], "right") - first
-    at, entry = np.repeat(at, copies), np.repeat(first, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    at, entry = np.repeat(at, copies), _ranges(first, copies)
     row, item = np.searchsorted(bounds, at, "right") - 1, block.items[entry]
     begin = at - block.places[entry]
     order = np.lexsort((begin, item, row))
-    row, item, begin = row[order], item[order], begin[order]
-    new = np.concatenate(([True], (row[1:] != row[:-1]) | (item[1:] != item[:-1])))
+    row, item, begin, known = row[order], item[order], begin[order], rare[entry[order]]
+    size = np.array([len(w) for w in block.words])[item]
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(row) > 0) | (np.diff(item) != 0) | (np.diff(begin) > size[1:] // 4))))
+    low, high = begin[new], begin[np.append(new[1:], len(begin)) - 1]
+    row, item, size = row[new], item[new], size[new]
+    margin = size // 2 + 4
+    return row, item, np.maximum(bounds[row], low - margin), np.minimum(bounds[row + 1], high + size + margin), np.logical_or.reduceat(known, new)
+
+
+def _shares(item: np.ndarray, a: np.ndarray, b: np.ndarray, symbols: np.ndarray, block: ItemBlock) -> np.ndarray:
+    """Share of an item's words that occur between two text positions; no alignment there scores more."""
     sizes = np.array([len(w) for w in block.words])
+    vocabulary, codes = np.unique(np.concatenate(block.words), return_inverse=True)
+    code = np.minimum(np.searchsorted(vocabulary, symbols), len(vocabulary) - 1)
+    where = np.flatnonzero(vocabulary[code] == symbols)
+    step = len(symbols) + 1
+    index = np.append(np.sort(code[where] * step + where), len(vocabulary) * step)  # by word, then position
+    out = np.zeros(len(item))
+    for part in _slices(sizes[item]):
+        size = sizes[item[part]]
+        word = codes[_ranges((np.cumsum(sizes) - sizes)[item[part]], size)] * step
+        near = index[np.searchsorted(index, word + np.repeat(a[part], size))] < word + np.repeat(b[part], size)
+        out[part] = np.add.reduceat(near, np.cumsum(size) - size, dtype=np.int64) / size
+    return out
+
+
+def _matches(symbols: np.ndarray, bounds: np.ndarray, block: ItemBlock, rare: np.ndarray, least: float):
+    """``(row, item, score, start, end)`` of each aligned pair of text and item that scores enough."""
+    at, first = _hits(symbols, bounds, block)
+    if not len(at):
+        return
     best: dict[tuple[int, int], tuple] = {}
-    low = None
-    for i in range(len(row)):
-        # seeds that point to about the same place of the text are aligned once
-        if new[i] or begin[i] > low + sizes[item[i]] // 4:
-            low = begin[i]
+    for part in _slices(np.searchsorted(block.seeds, block.seeds[first], "right") - first):
+        row, item, a, b, chosen = _places(at[part], first[part], bounds, block, rare)
+        unsure = np.flatnonzero(~chosen)
+        if len(unsure):
+            chosen[unsure] = _shares(item[unsure], a[unsure], b[unsure], symbols, block) >= least
+        for i in np.flatnonzero(chosen).tolist():
             words = block.words[item[i]]
-            margin = len(words) // 2 + 4
-            a, b = max(bounds[row[i]], low - margin), min(bounds[row[i] + 1], low + len(words) + margin)
-            score, start, end = align(words, symbols[a:b])
+            score, start, end = align(words, symbols[a[i] : b[i]])
             share = score / (MATCH * len(words))
             key = int(row[i]), int(item[i])
             if share >= least and share > best.get(key, (0,))[0]:
-                best[key] = share, int(a + start - bounds[row[i]]), int(a + end - bounds[row[i]])
+                best[key] = share, int(a[i] + start - bounds[row[i]]), int(a[i] + end - bounds[row[i]])
     for (r, k), found in best.items():
         yield r, block.ids[k], *found
 
@@ -174,8 +213,8 @@ def find_contamination(
     """``(<id_col>, <item_col>, score, start_word, end_word)``: each text with each item that it contains.
 
     ``score`` is the alignment's score over that of a perfect copy; pairs below ``least`` are left out. An
-    n-gram is a rare seed if it occurs at most 100 times, or in a share ``most_common`` of the texts; an
-    item without rare seeds uses all of its n-grams. Case does not matter, in any script. Positions count words
+    n-gram is a rare seed if it occurs at most 100 times, or in a share ``most_common`` of the texts; that decides
+    how places are looked at, not what is found. Case does not matter, in any script. Positions count words
     of letters and digits. Items with fewer than ``n`` words and null texts match nothing; repeated rows are
     reported each. Other columns are ignored.
     """
@@ -188,8 +227,6 @@ def find_contamination(
         most = max(100, total * most_common)
         first = np.searchsorted(block.seeds, block.seeds)
         rare = np.array([counts.get(i, 0) <= most for i in first.tolist()], bool)
-        served = np.bincount(block.items[rare], minlength=len(block.ids)) > 0
-        rare |= ~served[block.items] if len(rare) else False
         found = texts.mapInArrow(_search(block, rare, least), f"key {kind}, item {item_kind}, score double, start_word long, end_word long")
         out = found if out is None else out.unionByName(found)
     return out.withColumnsRenamed({"key": id_col, "item": item_col})
