@@ -86,6 +86,8 @@ def _likeness(token: str) -> str | None:
 
 def _nodes(text: str, found: list[Span]) -> list[tuple[int, int, int]]:
     """``(start, end, label)`` in text order: pattern matches (label 1 on) and unclaimed tokens with digits or @ (0)."""
+    if "@" not in text and not _DIGIT.search(text):
+        return []  # most texts; neither kind of node is possible
     nodes = [(s, e, KINDS.index(k) + 1) for k, s, e in found]
     claimed = np.zeros(len(text) + 1, np.int32)
     for s, e, _ in nodes:
@@ -111,9 +113,7 @@ class EntityField:
     skip: float
 
     def added_spans(self, text: str, found: list[Span], rounds: int = 8, least: float = 0.9) -> list[Span]:
-        """Spans that the field labels with a probability of ``least``; none in a text without pattern matches."""
-        if not found:
-            return []
+        """Spans that the field labels with a probability of ``least``; pattern matches in the text are not needed."""
         nodes = _nodes(text, found)
         if all(label for _, _, label in nodes):
             return []
@@ -214,7 +214,7 @@ def find_private_data(docs: DataFrame, field: EntityField, id_col: str = "doc_id
             for text in batch.column("text"):
                 found = pattern_spans(text.as_py() or "")
                 base.append(order(found))
-                full.append(order(found + field.added_spans(text.as_py() or "", found)) if found else [])
+                full.append(order(found + field.added_spans(text.as_py() or "", found)))
             yield pa.record_batch([batch.column("key"), pa.array(base, span), pa.array(full, span)], names=["key", "base", "spans"])
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))

@@ -56,3 +56,14 @@ def test_field_carries_labels_to_similar_tokens(spark):
 
 def test_field_without_evidence():
     assert fit_field([]).added_spans("a 555-7788 b", []) == []
+
+
+def test_field_needs_no_pattern_match_in_the_text(spark):
+    field = fit_field([f"write to user{i}@mail.example.com in {i % 90} days" for i in range(100, 300)])
+    text = "Write to user123@müller.example today, or in 12 days."
+    assert pattern_spans(text) == []
+    df = spark.createDataFrame([(1, text), (2, "In 12 days, not today.")], "doc_id long, text string")
+    found = {r.doc_id: (r.base, [tuple(s) for s in r.spans]) for r in find_private_data(df, field).collect()}
+    assert found == {1: ([], [("email", 9, 31)]), 2: ([], [])}
+    clean = {r.doc_id: r.text for r in mask_private_data(df, field).collect()}
+    assert clean == {1: "Write to <email> today, or in 12 days.", 2: "In 12 days, not today."}
