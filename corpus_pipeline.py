@@ -41,8 +41,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_texts(docs, piece_model(), spans=False)
+    """Token ids of each document, with the bytes of its text that each token stands for."""
+    return encode_texts(docs, piece_model())
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; returns the stored token ids."""
+    """Apply all stages to the documents of a data folder; returns the stored token ids and their spans."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"))

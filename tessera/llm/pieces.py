@@ -94,6 +94,22 @@ class Normalizer:
             return self.aligned(text)[0]
         return (" " * self.dummy_prefix + text).replace(" ", SPACE) if text else ""
 
+    def spans(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each character of the normalised texts starts and ends in the bytes of its own text, for all texts in a row."""
+        if self.trie or self.squeeze:
+            found = np.array([span for text in texts for span in self.aligned(text)[1]], np.int64).reshape(-1, 2)
+            return found[:, 0], found[:, 1]
+        marked = [" " * self.dummy_prefix + text for text in texts if text]
+        raw = np.frombuffer("".join(marked).encode(), np.uint8)
+        sizes = np.diff(np.flatnonzero(raw & 0xC0 != 0x80), append=len(raw))
+        counts = np.fromiter(map(len, marked), np.int64, len(marked))
+        first = np.cumsum(counts) - counts
+        if self.dummy_prefix:
+            sizes[first] = 0
+        ends = np.cumsum(sizes)
+        ends -= np.repeat(ends[first] - sizes[first], counts)
+        return ends - sizes, ends
+
 
 class PieceTokenizer(dict):
     """Encoder and decoder of one model; as a mapping, it remembers the ids of the words it has met."""
@@ -122,6 +138,13 @@ class PieceTokenizer(dict):
             for p in model.pieces
         ]
         self.names = [str(i) for i in range(len(model.pieces))]
+        # characters that a piece takes from the text; of the bytes of one character, the first takes it
+        self.taken = np.array([
+            0 if p.type == CONTROL else int(int(p.piece[3:5], 16) & 0xC0 != 0x80) if p.type == BYTE
+            else 1 if p.type == UNKNOWN
+            else len(p.piece)
+            for p in model.pieces
+        ])
         # No piece joins what stands before a space mark (or around a line break) with what follows, so the
         # words between can be encoded on their own.
         long = [p for p in self.ids if len(p) > 1]
@@ -271,20 +294,27 @@ class PieceTokenizer(dict):
         """Ids of one text's pieces, then the end id."""
         return next(self.encode_many([text]))
 
-    def encode_spans(self, text: str) -> list[tuple[int, int, int]]:
-        """``(id, start, end)`` for each piece: the bytes of the original text that it stands for.
+    def encode_aligned(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``(counts, ids, starts, ends)``: pieces per text, and for all pieces in a row the bytes of the original text that they stand for.
 
-        The mark put before the text covers nothing of it. The byte pieces of one character share its span.
+        The mark put before a text covers nothing of it. The byte pieces of one character share its span.
         """
-        plain, spans = self.normalizer.aligned(text)
-        out, at = [], 0
-        for word in self.words.findall(plain):
-            for piece in self.merged(word):
-                start, end = spans[at][0], spans[at + len(piece) - 1][1]
-                out += [(i, start, end) for i in self.piece_ids(piece)]
-                at += len(piece)
-        size = len(text.encode())
-        return [*out, (self.end, size, size)]
+        found = list(self.encode_many(texts))
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
+        taken = self.taken[ids]
+        last = np.cumsum(taken) - 1
+        first = last + 1 - np.maximum(taken, 1)
+        # one more character, for end ids that no character precedes
+        starts, ends = (np.append(x, 0).astype(np.int32) for x in self.normalizer.spans(texts))
+        starts, ends = starts[first], ends[last]
+        tail = np.cumsum(counts) - 1
+        starts[tail] = ends[tail] = [len(text.encode()) for text in texts]
+        return counts, ids, starts, ends
+
+    def encode_spans(self, text: str) -> list[tuple[int, int, int]]:
+        """``(id, start, end)`` for each piece of one text."""
+        return list(zip(*(x.tolist() for x in self.encode_aligned([text])[1:]), strict=True))
 
     def decode(self, ids: list[int]) -> str:
         """Text of the pieces without the mark put before it; bytes that form no character become U+FFFD."""
@@ -329,11 +359,13 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = tokenizer(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                part = batch.slice(at, 100)
-                spans = [pieces.encode_spans(t or "") for t in part.column("text").to_pylist()]
-                columns = [pa.array([[s[k] for s in row] for row in spans], pa.list_(pa.int32())) for k in range(3)]
-                yield pa.record_batch([part.column("key"), *columns], names=["key", "ids", "starts", "ends"])
+            at = 0
+            for part in _parts(batch.column("text")):
+                counts, *found = pieces.encode_aligned(part)
+                cuts = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+                columns = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in found]
+                yield pa.record_batch([batch.column("key").slice(at, len(part)), *columns], names=["key", "ids", "starts", "ends"])
+                at += len(part)
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -361,8 +393,8 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
 def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id_col>, n_tokens, ids_sha256, decoded_sha256)``: fingerprints of each text's ids and of the text decoded from them.
 
-    The ids are joined by a space in decimal. They stay in the task that makes them, which keeps this
-    check of a whole corpus cheap. Nulls, repeated rows and other columns as in ``encode_texts``.
+    The ids are those of ``encode_texts``, joined by a space in decimal. Nulls, repeated rows and other columns
+    as there.
     """
     model = _model_bytes(model_file)
 
@@ -370,7 +402,8 @@ def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
         pieces = tokenizer(model)
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []
-            for ids in chain.from_iterable(pieces.encode_many(part) for part in _parts(batch.column("text"))):
+            for row in batch.column("ids"):
+                ids = row.values.to_numpy().tolist()
                 counts.append(len(ids))
                 ids_sha.append(hashlib.sha256(" ".join(map(pieces.names.__getitem__, ids)).encode()).hexdigest())
                 text_sha.append(hashlib.sha256(pieces.decode(ids).encode()).hexdigest())
@@ -379,7 +412,7 @@ def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
                 names=["key", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
+    rows = encode_texts(docs, model_file, id_col, text_col).select(F.col(id_col).alias("key"), "ids")
     kind = rows.schema["key"].dataType.simpleString()
     out = rows.mapInArrow(digest, f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
     return out.withColumnRenamed("key", id_col)

@@ -9,6 +9,7 @@ import random
 import pytest
 import sentencepiece
 
+from corpus_pipeline import as_pieces
 from tessera.llm.pieces import Normalizer, PieceTokenizer, decode_ids, encode_texts, encoding_digests
 
 # made up for the tests: spaces, line breaks, marks, byte fallback, long words, special names
@@ -80,3 +81,35 @@ def test_tables(spark, model_file):
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, want[r.doc_id])).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(want[r.doc_id]).encode()).hexdigest()
     assert encoding_digests(df.limit(0), model_file).count() == 0
+
+
+def plain_spans(pieces, text):
+    """Each piece's characters, looked up one by one in the normaliser's record."""
+    plain, spans = pieces.normalizer.aligned(text)
+    out, at = [], 0
+    for word in pieces.words.findall(plain):
+        for piece in pieces.merged(word):
+            out += [(i, spans[at][0], spans[at + len(piece) - 1][1]) for i in pieces.piece_ids(piece)]
+            at += len(piece)
+    size = len(text.encode())
+    return [*out, (pieces.end, size, size)]
+
+
+@pytest.mark.parametrize("normalizer", [None, Normalizer(squeeze=True), Normalizer(dummy_prefix=False)])
+def test_spans_of_many_texts(model_file, normalizer):
+    pieces = PieceTokenizer(model_file)
+    pieces.normalizer = normalizer or pieces.normalizer
+    texts = made_up_texts()
+    counts, *found = pieces.encode_aligned(texts)
+    want = [plain_spans(pieces, text) for text in texts]
+    assert counts.tolist() == [len(w) for w in want]
+    assert list(zip(*(x.tolist() for x in found), strict=True)) == [s for w in want for s in w]
+    assert pieces.encode_spans("") == [(pieces.end, 0, 0)]
+
+
+def test_pipeline_keeps_the_spans(spark, model_file):
+    texts = made_up_texts()[:40]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = PieceTokenizer(model_file)
+    got = {r.doc_id: list(zip(r.ids, r.starts, r.ends, strict=True)) for r in as_pieces(spark, df, "").collect()}
+    assert got == {i: plain_spans(pieces, text) for i, text in enumerate(texts)}
