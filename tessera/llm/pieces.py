@@ -13,7 +13,7 @@ import heapq
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-CACHED_WORDS = 700_000
+CACHED_WORDS = 250_000  # of up to 64 characters each, which take about 70 MB
 
 
 class Normalizer:
@@ -355,26 +355,30 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 ids = pa.array(list(pieces.encode_many(part)), pa.list_(pa.int32()))
                 yield pa.record_batch([batch.column("key").slice(at, len(part)), ids], names=["key", "ids"])
                 at += len(part)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = tokenizer(model)
-        for batch in batches:
-            at = 0
-            for part in _parts(batch.column("text")):
-                counts, *found = pieces.encode_aligned(part)
-                cuts = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
-                columns = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in found]
-                yield pa.record_batch([batch.column("key").slice(at, len(part)), *columns], names=["key", "ids", "starts", "ends"])
-                at += len(part)
+        pieces.clear()
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     if not spans:
         return rows.mapInArrow(encode_ids, f"key {kind}, ids array<int>").withColumnRenamed("key", id_col)
-    out = rows.mapInArrow(encode, f"key {kind}, ids array<int>, starts array<int>, ends array<int>")
+    out = rows.mapInArrow(partial(_aligned, model), f"key {kind}, ids array<int>, starts array<int>, ends array<int>")
     return out.withColumnRenamed("key", id_col)
 
 
+def _aligned(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and byte spans of the texts of ``(key, text)``. A worker outlives its tasks, so the words go at the end of each."""
+    pieces = tokenizer(model)
+    for batch in batches:
+        at = 0
+        for part in _parts(batch.column("text")):
+            counts, *found = pieces.encode_aligned(part)
+            cuts = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+            columns = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in found]
+            yield pa.record_batch([batch.column("key").slice(at, len(part)), *columns], names=["key", "ids", "starts", "ends"])
+            at += len(part)
+    pieces.clear()
+
+
 def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``(<id_col>, text)`` from piece ids; null ids give an empty text."""
     model = _model_bytes(model_file)
@@ -393,14 +397,14 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
 def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id_col>, n_tokens, ids_sha256, decoded_sha256)``: fingerprints of each text's ids and of the text decoded from them.
 
-    The ids are those of ``encode_texts``, joined by a space in decimal. Nulls, repeated rows and other columns
-    as there.
+    The ids are those of ``encode_texts``, joined by a space in decimal, and digested in the task that makes them.
+    Nulls, repeated rows and other columns as there.
     """
     model = _model_bytes(model_file)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = tokenizer(model)
-        for batch in batches:
+        for batch in _aligned(model, batches):
             counts, ids_sha, text_sha = [], [], []
             for row in batch.column("ids"):
                 ids = row.values.to_numpy().tolist()
@@ -412,7 +416,7 @@ def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
                 names=["key", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    rows = encode_texts(docs, model_file, id_col, text_col).select(F.col(id_col).alias("key"), "ids")
+    rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     out = rows.mapInArrow(digest, f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
     return out.withColumnRenamed("key", id_col)
