@@ -422,7 +422,7 @@ def encoding_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     return out.withColumnRenamed("key", id_col)
 
 
-def _parts(texts: pa.Array, limit: int = 2 << 20) -> Iterator[list[str]]:
+def _parts(texts: pa.Array, limit: int = 1 << 18) -> Iterator[list[str]]:
     """Lists of texts of about ``limit`` characters together; nulls are empty."""
     held, size = [], 0
     for text in texts:
