@@ -126,16 +126,18 @@ def declared_families(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, family string")
 
 
-def validate_puts(puts: DataFrame, families: DataFrame) -> DataFrame:
+def validate_puts(puts: DataFrame, families: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Each cell row of the log with ``reason``: null for an accepted put, else why it is rejected.
 
+    ``keep`` names more columns of the log to carry along.
+
     A put is every row sharing a ``put_id``. The whole put is rejected if a row names a family not
     declared for its table, has a null value, or gives one cell two values; the first of those
     reasons in that order is given. Repeated identical rows change none of the three checks, so they
     are not removed here (``rejected_puts`` and ``put_rows`` keep one row per put and per cell). One
     shuffle by ``put_id`` serves all three checks: both windows are clustered by the put.
     """
-    cells = puts.select("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts")
+    cells = puts.select("put_id", "table_name", "row_key", "family", "qualifier", "value", "put_ts", *keep)
     fam = bounded_broadcast(families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True)))
     checked = cells.join(fam, ["table_name", "family"], "left").repartition("put_id")
     by_put = Window.partitionBy("put_id")
@@ -277,6 +279,27 @@ def cell_history(accepted: DataFrame) -> DataFrame:
     return begins.select(*cell, "value", F.col("put_ts").alias("valid_from"), F.lead("put_ts").over(in_time).alias("valid_to"))
 
 
+def values_on_receipt(writes: DataFrame) -> DataFrame:
+    """``writes`` with what each one's cell held when it was received: ``held_value, held_put_ts, held_put_id``.
+
+    That is the latest put (by ``put_ts``, then id) among the writes to the cell with an earlier ``received_at``; null
+    if there is none. Writes received at one instant do not see each other.
+
+    A cell's writes are compared within each day of receipt, and the days by their latest puts alone, so the history
+    of a cell that is written all the time is spread over tasks by days.
+    """
+    cell, day = ["table_name", "row_key", "family", "qualifier"], F.to_date("received_at").alias("_day")
+    put = F.struct("put_ts", "put_id", "value")
+    days = writes.groupBy(*cell, day).agg(F.max(put).alias("_put"))
+    earlier_days = Window.partitionBy(*cell).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*cell, "_day", F.max("_put").over(earlier_days).alias("_before"))
+    earlier_today = Window.partitionBy(*cell, "_day").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    today = writes.withColumn("_day", day).withColumn("_today", F.max(put).over(earlier_today))
+    # greatest() passes over nulls
+    held = today.join(days, [*cell, "_day"]).withColumn("_held", F.greatest("_today", "_before"))
+    return held.select(*writes.columns, *[F.col(f"_held.{c}").alias(f"held_{c}") for c in ("value", "put_ts", "put_id")])
+
+
 def snapshot(spark: SparkSession, database: str, name: str) -> DataFrame:
     """``(row_key, cells)``: every row with a map from ``family:qualifier`` to its latest value."""
     cells = latest_cells(spark, database, name)

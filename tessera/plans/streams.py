@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.plans import materialize
+from tessera.functions.text import trim_control
 from tessera.operators.widetable import rejected_path
 from tessera.operators.words import remove_stop_words, split_words
 from tessera.plans.common import output_dir, stop_words
 from tessera.session import fresh_dir, read_table
-from tessera.streaming import cells, words
+from tessera.streaming import cells, deliveries, words
 
 STREAM_TABLE = "stream_lines"
 PUTS_TABLE = "cell_puts"
@@ -197,3 +198,44 @@ def stream_top_words_timeline(
     followed = followed.select(F.explode(F.sequence("day", F.coalesce("until", F.lit(last)))).alias("day"), "word", "cnt")
     ranked = followed.join(days, "day", "left_semi").withColumn("position", F.row_number().over(best).cast("bigint"))
     return ranked.where(F.col("position") <= n).select("day", "position", "word", "cnt")
+
+
+def stream_lines_once_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    delay: str = deliveries.DELAY,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``(line_id, file_name, line_no, arrived_at, text)``: every line once, trimmed, blank ones dropped.
+
+    Some lines are delivered twice, also in different batches; the second delivery is dropped if it comes within
+    ``delay``, so later counts are right.
+    """
+    out, ckpt = _dirs(spark, "stream_lines_once_job", out_dir, checkpoint)
+    lines = deliveries.lines_once(line_stream(spark, data_dir, max_files_per_trigger), delay)
+    kept = lines.withColumn("text", trim_control("text")).where(F.length("text") > 0)
+    words.start_append(kept, out, ckpt).awaitTermination()
+    return spark.read.schema(words.STREAM_LINES_SCHEMA).parquet(out).drop("batch_id")
+
+
+def stream_sessions_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    gap: str = "5 minutes",
+    delay: str = deliveries.DELAY,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``(file_name, started_at, ended_at, lines)``: the sessions in which each source file's lines arrived.
+
+    A pause of more than ``gap`` ends a session. ``out_dir`` receives each session once, when no line that comes
+    within ``delay`` can change it; those still open at the end of the input are read from the query's state.
+    """
+    out, ckpt = _dirs(spark, "stream_sessions_job", out_dir, checkpoint)
+    sessions = deliveries.line_sessions(line_stream(spark, data_dir, max_files_per_trigger), gap, delay)
+    words.start_append(sessions, out, ckpt).awaitTermination()
+    closed = spark.read.schema(sessions.schema).parquet(out).drop("batch_id")
+    return deliveries.session_bounds(closed.unionByName(deliveries.open_sessions(spark, ckpt)), gap)

@@ -166,3 +166,13 @@ def wide_table_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each cell has held, with the period in which it was current."""
     families = read_table(spark, data_dir, "table_families", spread=False)
     return wt.cell_history(wt.accepted_cells(wt.validate_puts(read_table(spark, data_dir, "cell_puts"), families)))
+
+
+def wide_table_values_on_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted write with what its cell held when it was received, to find puts that came too late.
+
+    A ``held_put_ts`` later than a write's own ``put_ts`` marks a write without effect. Repeated rows are one write.
+    """
+    families = read_table(spark, data_dir, "table_families", spread=False)
+    checked = wt.validate_puts(read_table(spark, data_dir, "cell_puts"), families, keep=["received_at"])
+    return wt.values_on_receipt(wt.accepted_cells(checked).distinct())
