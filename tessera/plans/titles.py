@@ -6,11 +6,13 @@ lowercased; stop words are the ``batch`` list of ``stop_words``, compared exactl
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.plans import materialize
 from tessera.functions.text import BATCH_DELIMITERS, trim_control
-from tessera.operators import sample, sketch, words
+from tessera.operators import phrases, sample, search, sketch, words
 from tessera.plans.common import output_dir, positioned, stop_words
 from tessera.session import read_table
 from tessera.sources.lookup import stop_word_lists
@@ -19,6 +21,9 @@ from tessera.sources.text import write_key_values, write_lines
 # Delimiters of the custom title count: blank, tab and underscore only.
 BLANK_UNDERSCORE_DELIMITERS = " \t_"
 
+# Queries of the title search: common and rare words, other scripts, capitals, punctuation, and stop words alone.
+SEARCH_QUERIES = ("first way", "Grüt sélvar", "the PORTAL home", "café-bar", "夜河", "of the")
+
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "titles")
@@ -138,3 +143,26 @@ def sampled_top_words_job(
 def read_stop_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(list_name, word)``: the distinct entries of every stop list, untrimmed."""
     return stop_word_lists(read_table(spark, data_dir, "stop_words", spread=False))
+
+
+def title_search_job(
+    spark: SparkSession, data_dir: str, queries: Iterable[str] = SEARCH_QUERIES, n: int = 10, index_dir: str | None = None
+) -> DataFrame:
+    """``(query, position, text, score)``: the ``n`` best titles for every query.
+
+    The titles are indexed in ``index_dir``, from which later queries can be answered with ``search.search``.
+    """
+    split = search.content_words(stop_words(spark, data_dir, "batch"))
+    index = output_dir(spark, "title_search_job", index_dir)
+    search.write_index(titles(spark, data_dir), index, split)
+    return search.search(spark, index, queries, split, n)
+
+
+def title_spelling_job(spark: SparkSession, data_dir: str, min_length: int = 5, ratio: int = 10) -> DataFrame:
+    """``(word, cnt, meant, meant_cnt)``: likely misspellings among the title words and the word probably meant."""
+    return phrases.misspellings(title_counts(spark, data_dir), min_length, ratio)
+
+
+def title_phrases_job(spark: SparkSession, data_dir: str, min_cnt: int = 2, min_score: float = 10.83) -> DataFrame:
+    """``(first, second, cnt, score)``: two-word phrases of the titles, more frequent than chance explains."""
+    return phrases.phrases(phrases.word_pairs(titles(spark, data_dir), stop_words(spark, data_dir, "batch")), min_cnt, min_score)
