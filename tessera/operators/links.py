@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import bounded_broadcast
+from tessera.functions.plans import bounded_broadcast, materialize
 from tessera.operators.words import top_n
 
 
@@ -65,13 +65,10 @@ def members_in_graph(pages: DataFrame, members: DataFrame, col: str = "page_id")
 def member_in_degree(pages: DataFrame, members: DataFrame, col: str = "page_id") -> DataFrame:
     """``(page_id, in_links)`` of the member pages only; links from any page count.
 
-    The member filter is applied to the heads and to the exploded links before the aggregation, so
-    only member rows are shuffled.
+    One pass over the lines; the member filter comes before the aggregation, so only member rows are shuffled.
     """
     m = bounded_broadcast(members.select(F.col(col).alias("page_id")).distinct())
-    heads = pages.select("page_id", F.lit(0).alias("hit")).join(m, "page_id", "left_semi")
-    hits = pages.select(F.explode("targets").alias("page_id"), F.lit(1).alias("hit")).join(m, "page_id", "left_semi")
-    return heads.unionByName(hits).groupBy("page_id").agg(F.sum("hit").cast("bigint").alias("in_links"))
+    return _mentions(pages).join(m, "page_id", "left_semi").groupBy("page_id").agg(F.sum("hit").cast("bigint").alias("in_links"))
 
 
 def popularity_league(pages: DataFrame, members: DataFrame, col: str = "page_id") -> DataFrame:
@@ -81,7 +78,7 @@ def popularity_league(pages: DataFrame, members: DataFrame, col: str = "page_id"
     counted per distinct in-link value (a short list: a graph has few distinct in-degrees), a running
     sum over that list gives the number of members below each value, and the members are joined to it.
     """
-    deg = member_in_degree(pages, members, col)
+    deg = materialize(member_in_degree(pages, members, col), "member_links")  # read twice, so the lines are not
     per_value = deg.groupBy("in_links").agg(F.count(F.lit(1)).alias("_n"))
     below = per_value.select(
         "in_links",

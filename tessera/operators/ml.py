@@ -17,12 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+PART_ROWS = 20_000  # rows of one partition of a model's training data
+
+
 def _with_vector(df: DataFrame, col: str = "features") -> DataFrame:
     # Guarded so that rows with a null array (possible before a validity filter runs) never reach the
     # conversion, whatever order the optimizer evaluates predicates in.
     return df.withColumn("_vec", F.when(F.col(col).isNotNull(), array_to_vector(col)))
 
 
+def _placed(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` with its rows dealt and sorted by content, so that a seeded fit does not depend on cores or files."""
+    parts = -(-df.count() // PART_ROWS) or 1
+    return df.repartition(parts, *by).sortWithinPartitions(*by)
+
+
 def kmeans_fit(df: DataFrame, k: int = 4, max_iter: int = 100, seed: int = 0, init_mode: str = "random") -> KMeansModel:
     """Lloyd's k-means from random initial centres, one run, on unscaled features.
 
@@ -30,7 +39,7 @@ def kmeans_fit(df: DataFrame, k: int = 4, max_iter: int = 100, seed: int = 0, in
     """
     km = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, tol=0.0, featuresCol="_vec",
                 predictionCol="cluster")
-    return km.fit(_with_vector(df))
+    return km.fit(_with_vector(_placed(df, "features")))
 
 
 def kmeans_predict(df: DataFrame, model: KMeansModel) -> DataFrame:
@@ -88,7 +97,7 @@ def forest_fit(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, impurity=impurity,
         featureSubsetStrategy=subset, featuresCol="_vec", labelCol="label",
     )
-    return rf.fit(_with_vector(df))
+    return rf.fit(_with_vector(_placed(df, "features", "label")))
 
 
 def forest_predict(df: DataFrame, model: RandomForestClassificationModel, voting: str = "hard") -> DataFrame:

@@ -18,6 +18,8 @@ Filters on family prune partitions; filters on row key and qualifier reach the P
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,12 +69,30 @@ def rejected_path(spark: SparkSession, database: str) -> str:
     return _location(spark, database, "rejected.puts")
 
 
-def stored_cells_of(spark: SparkSession, database: str, name: str, puts: DataFrame, low: int, high: int) -> DataFrame:
-    """Stored cells of the given ``put_id`` values, which lie in ``low`` to ``high``.
+def put_ranges(puts: DataFrame, most: int = 32) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold every ``put_id``, with the widest gaps between them.
 
-    Puts arrive roughly in order of their ids, so the range skips most of the stored row groups.
+    Puts arrive roughly in order of their ids, so a batch covers a short range and, for each late put, a single id.
     """
-    return _stored(spark, database, name).where(F.col("put_id").between(low, high)).join(puts, "put_id", "left_semi")
+    low, high = puts.agg(F.min("put_id"), F.max("put_id")).first()
+    if low is None:
+        return []
+    width = (high - low) // 4096 + 1
+    parts = puts.groupBy(F.floor((F.col("put_id") - low) / width)).agg(F.min("put_id").alias("low"), F.max("put_id").alias("high"))
+    ranges = sorted((r.low, r.high) for r in parts.collect())  # up to 4096 rows
+    gaps = sorted(range(1, len(ranges)), key=lambda i: ranges[i - 1][1] - ranges[i][0])[: most - 1]
+    cuts = [0, *sorted(gaps), len(ranges)]
+    return [(ranges[a][0], ranges[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+
+
+def in_ranges(ranges: list[tuple[int, int]]) -> Column:
+    """Whether ``put_id`` lies in one of the ranges: a filter by which the Parquet reader skips row groups."""
+    return reduce(or_, (F.col("put_id").between(low, high) for low, high in ranges), F.lit(False))
+
+
+def stored_cells_of(spark: SparkSession, database: str, name: str, puts: DataFrame, ranges: list[tuple[int, int]]) -> DataFrame:
+    """Stored cells of the given ``put_id`` values, which lie in ``ranges``; most of the stored row groups are skipped."""
+    return _stored(spark, database, name).where(in_ranges(ranges)).join(puts, "put_id", "left_semi")
 
 
 def create_table(spark: SparkSession, database: str, name: str, families: Iterable[str]) -> None:
@@ -183,11 +203,11 @@ def put_rows(spark: SparkSession, database: str, name: str, cells: DataFrame) ->
         F.raise_error(F.concat(F.lit(f"put to an undeclared family of {name}: "), F.col("family")))
     )
     checked = cells.withColumn("family", family.cast("string"))
-    low, high = cells.agg(F.min("put_id"), F.max("put_id")).first()
-    if low is None:
+    ranges = put_ranges(cells)
+    if not ranges:
         return
-    # Only the stored puts of this range can repeat.
-    stored = _stored(spark, database, name).where(F.col("put_id").between(low, high)).select("put_id", "family", "qualifier")
+    # Only the stored puts of these ranges can repeat.
+    stored = _stored(spark, database, name).where(in_ranges(ranges)).select("put_id", "family", "qualifier")
     new = checked.select(*CELL_ORDER).dropDuplicates(["put_id", "family", "qualifier"])
     fresh = new.join(stored, ["put_id", "family", "qualifier"], "left_anti").select(*CELL_ORDER)
     # Files sorted by row key give tight row-group statistics, so key lookups skip most row groups.

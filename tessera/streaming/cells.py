@@ -46,22 +46,22 @@ def start_cell_upsert(
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         batch = materialize(df.select(*PUT_COLUMNS), "batch")
-        low, high = batch.agg(F.min("put_id"), F.max("put_id")).first()
-        if low is None:
+        ranges = wt.put_ranges(batch)
+        if not ranges:
             return
         ids, known = batch.select("put_id").distinct(), batch
         for t in tables:
-            stored = wt.stored_cells_of(spark, database, t, ids, low, high)
+            stored = wt.stored_cells_of(spark, database, t, ids, ranges)
             known = known.unionByName(stored.withColumn("table_name", F.lit(t)).select(*PUT_COLUMNS))
         checked = materialize(wt.validate_puts(known, fams), "checked")
         ok, rejected = wt.accepted_cells(checked), wt.rejected_puts(checked)
         if wt.path_exists(spark, quarantine):
             earlier = spark.read.schema("put_id bigint, batch_id bigint").parquet(quarantine)
-            earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("put_id").between(low, high)).select("put_id")
+            earlier = earlier.where((F.col("batch_id") < batch_id) & wt.in_ranges(ranges)).select("put_id")
             ok, rejected = ok.join(earlier, "put_id", "left_anti"), rejected.join(earlier, "put_id", "left_anti")
         # Before the rejects, so that a batch cut short between the two steps finds the same puts again.
         for t in tables:
-            stored = wt.stored_cells_of(spark, database, t, ids, low, high).select("put_id").distinct()
+            stored = wt.stored_cells_of(spark, database, t, ids, ranges).select("put_id").distinct()
             gone = stored.join(rejected.select("put_id"), "put_id", "left_semi")
             if not gone.isEmpty():
                 gone.write.mode("overwrite").parquet(f"{wt.withdrawn_path(spark, database)}/batch_id={batch_id}/table_name={t}")

@@ -136,3 +136,9 @@ def test_components_equal_union_find(spark, sf001):
         smallest[r] = min(smallest.get(r, n), n)
     want = {n: smallest[find(n)] for n in nodes}
     assert kv(graph_jobs.components(spark, sf001), "page_id", "component") == want
+
+
+def test_league_reads_the_lines_once(spark, sf0001):
+    found = links.member_in_degree(link_jobs.pages(spark, sf0001), link_jobs.league(spark, sf0001))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("link_lines.parquet") == 1

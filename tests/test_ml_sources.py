@@ -52,6 +52,15 @@ def test_forest_separates_classes(spark):
         assert got == [0.0, 1.0]
 
 
+def test_fits_do_not_depend_on_the_placement_of_rows(spark):
+    rows = spark.range(3000).selectExpr("array(double(id % 97), double(id * 7 % 31), rand(5)) AS features", "double(id % 97 > 40) AS label")
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    few, many = rows.repartition(2), rows.repartition(8)
+    centres = [sorted(map(tuple, ml.kmeans_fit(df).clusterCenters())) for df in (few, many)]
+    assert [pytest.approx(c) for c in centres[0]] == centres[1]
+    assert ml.forest_fit(few).toDebugString.split("\n")[1:] == ml.forest_fit(many).toDebugString.split("\n")[1:]
+
+
 def test_forest_job_beats_majority(spark, data_root):
     import os
 

@@ -155,3 +155,31 @@ def test_stream_upsert_restart_applies_each_put_once(spark):
     assert wt.latest_cells(spark, db, "people").count() == 5
     got = wt.get_rows(spark, db, "people", ["r2"], {"city": "bio:city", "name": "bio:name"}).first()
     assert (got.city, got.name) == ("Lima", "Ada")
+
+
+def test_late_puts_have_ranges_of_their_own(spark):
+    ids = lambda found: spark.createDataFrame([(i,) for i in found], "put_id long")
+    assert wt.put_ranges(ids([])) == []
+    assert wt.put_ranges(ids([7])) == [(7, 7)]
+    assert wt.put_ranges(ids([*range(90_000, 90_100), 12, 40_000]), most=3) == [(12, 12), (40_000, 40_000), (90_000, 90_099)]
+    many = wt.put_ranges(ids(range(0, 10**9, 10**7)), most=4)
+    assert len(many) == 4 and (many[0][0], many[-1][1]) == (0, 99 * 10**7)
+
+
+def test_one_late_put_reads_few_stored_cells(spark):
+    db = new_database(spark, "t")
+    wt.create_table(spark, db, "people", ["bio"])
+    for first in range(0, 1000, 100):  # ten loads, each with files of its own
+        cells = spark.range(first, first + 100).selectExpr("'r' || id AS row_key", "'bio' AS family", "'n' AS qualifier", "'v' AS value", "now() AS put_ts", "id AS put_id")
+        wt.put_rows(spark, db, "people", cells.coalesce(1))
+    batch = spark.createDataFrame([(3,), (950,), (960,)], "put_id long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = wt.stored_cells_of(spark, db, "people", batch, wt.put_ranges(batch))
+        plan = found._jdf.queryExecution().executedPlan()
+        assert len(plan.executeCollect()) == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    leaves = [plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())]
+    scan = next(leaf for leaf in leaves if "FileScan" in leaf.toString())
+    assert scan.metrics().apply("numOutputRows").value() == 200
