@@ -164,16 +164,17 @@ def linked_sets(grams: np.ndarray, bounds: np.ndarray, percent: int) -> list[tup
 
 
 def similar_groups(
-    docs: DataFrame, n: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", tile_rows: int = TILE_ROWS
+    docs: DataFrame, n: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", tile_rows: int = TILE_ROWS, nulls_first: bool = False
 ) -> DataFrame:
     """``(<id_col>, n_shingles, component_id)``: one row per input row.
 
     Two texts are linked when they share ``percent`` or more in a hundred of all their distinct word
     ``n``-grams; ``component_id`` is the smallest id that links lead to, the row's own included. Texts
     without words, and nulls, have no n-grams and no links. Rows with equal ids stay separate rows and count
-    in order of their texts. Other columns are ignored.
+    in order of their texts. A row without an id takes part; its links lead to null only where no row has one,
+    or with ``nulls_first``. Other columns are ignored.
     """
-    rows = keyed(docs, id_col, text_col)
+    rows = keyed(docs, id_col, text_col, nulls_first)
     levels = common_grams(rows, n)
     signed = materialize(
         rows.select("_id", "text").mapInArrow(_signatures(levels, n, percent), "_id long, n long, content long, bins binary, first array<long>"), "signatures"
@@ -277,6 +278,6 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
     Rows without an id stay too, as nothing tells them apart; of rows with equal ids all stay if their id does.
     """
-    groups = similar_groups(docs, n, percent, id_col, text_col)
+    groups = similar_groups(docs, n, percent, id_col, text_col, nulls_first=True)  # a row that always stays leads its group
     gone = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
     return docs.join(gone, id_col, "left_anti").select(docs.columns)

@@ -114,12 +114,12 @@ def nearest_vectors(
 
     ``score`` is the inner product in double precision, ties go to the smaller id, ranks start at 1. Rows
     without an id, and vectors that are null, zero or not finite, take no part; neither do vectors of another
-    length than most of the sample. Of rows with equal ids each counts as a candidate. Other columns are
+    length than most of the sample. Of rows with equal ids each counts as a candidate, and the smallest vector as the query. Other columns are
     ignored. The driver gets at most ``sample_rows`` vectors and one count per cell.
     """
     kind = "query_id bigint, rank int, vec_id bigint, score double"
     rows = materialize(usable_vectors(vectors, id_col, vector_col), "vectors")
-    asked = usable_vectors(queries, id_col, vector_col)
+    asked = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("v").alias("v"))
     sample = [r.v for r in sorted(bounded_sample(rows, "id", sample_rows).collect())]
     if not sample:
         return rows.sparkSession.createDataFrame([], kind)

@@ -15,19 +15,19 @@ from tessera.functions.plans import number_rows
 CHUNK_BYTES = 1 << 20
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def keyed(docs: DataFrame, id_col: str, text_col: str, nulls_first: bool = True) -> DataFrame:
     """``(_id, key, text)``: the two columns of ``docs`` with a unique, non-null row id.
 
     The key itself serves as the id when it is unique and never null, which one aggregate over the
-    key column tells. Otherwise the rows are numbered in order of key (nulls first) and text, so
-    repeated rows stay separate documents.
+    key column tells. Otherwise the rows are numbered in order of key and text, so
+    repeated rows stay separate documents; ids that are null come first or last.
     """
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     if dict(rows.dtypes)["key"] in ("bigint", "int"):
         odd = rows.groupBy("key").count().where(F.col("key").isNull() | (F.col("count") > 1))
         if odd.isEmpty():
             return rows.select(F.col("key").cast("bigint").alias("_id"), "key", "text")
-    return number_rows(rows, F.col("key").asc_nulls_first(), F.col("text").asc_nulls_first(), name="_id")
+    return number_rows(rows, F.col("key").asc_nulls_first() if nulls_first else F.col("key").asc_nulls_last(), F.col("text").asc_nulls_first(), name="_id")
 
 
 def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:

@@ -37,7 +37,7 @@ class _Folding(dict):
         char = chr(code).lower()
         plain = "".join(c for c in unicodedata.normalize("NFKD", char) if not unicodedata.combining(c))
         out = "".join(LOOKALIKES.get(c, SUBSTITUTES.get(c, c)) for c in plain)
-        self[code] = out = "" if unicodedata.category(chr(code)) == "Cf" else " " if char.isspace() else out
+        self[code] = out = "" if unicodedata.category(chr(code)) == "Cf" else "".join(c if c.isalnum() else " " for c in out)
         return out
 
 
@@ -45,7 +45,7 @@ _FOLDING = _Folding()
 
 
 def fold(text: str) -> str:
-    """Lower case without accents, look-alikes, digit substitutions and invisible characters."""
+    """Lower case without accents, look-alikes, digit substitutions and invisible characters; spaces for punctuation."""
     return text.translate(_FOLDING)
 
 
@@ -61,9 +61,10 @@ class ToxicityModel:
 
     def density(self, text: str) -> float:
         """Summed weights per word; short texts count as a little longer."""
-        folded = " " + fold(text)
+        words = fold(text).split()
+        folded = f" {' '.join(words)} "
         total = sum(weight for _, weight in _automaton(self).iter(folded)) if self.terms else 0.0
-        return max(total, 0.0) / (folded.count(" ") + self.smoothing)
+        return max(total, 0.0) / (len(words) + self.smoothing)
 
     def score(self, text: str) -> float:
         """From 0 to 1; higher is more toxic."""
@@ -95,12 +96,22 @@ def _stem_counts(texts: list[set[str]], among: Counter | None = None) -> Counter
     return stems
 
 
+def _followed_terms(texts: list[str], terms: dict[str, float]) -> Counter:
+    """In how many texts each word that a term matches is followed by each next word, as ``(term, phrase)``."""
+    found: Counter = Counter()
+    for text in texts:
+        words = fold(text).split()
+        pairs = {f" {a} {b} " for a, b in zip(words, words[1:])}
+        found.update((term, pair) for pair in pairs for k in range(5, pair.index(" ", 1) + 2) if (term := pair[:k]) in terms)
+    return found
+
+
 def fit_toxicity(texts: list[str], labels: list[int], most_terms: int = 400, lift: float = 12.0) -> ToxicityModel:
     """Learn a lexicon from labelled texts.
 
     A term is a word or word beginning that is at least ``lift`` times as frequent in toxic texts as in the
-    others and occurs in enough of them. An exception is a word that begins with a term but is common in
-    the other texts. Without both kinds of label the model scores every text low.
+    others and occurs in enough of them. An exception is a word that begins with a term, or such a word and the
+    one after it, that is common in the other texts. Without both kinds of label the model scores every text low.
     """
     by_text = dict(zip(texts, labels, strict=True))  # copies teach nothing new
     words = {t: set(re.findall(r"\w+", fold(t))) for t in by_text}
@@ -121,6 +132,11 @@ def fit_toxicity(texts: list[str], labels: list[int], most_terms: int = 400, lif
     exceptions = {
         s: -chosen[t] for s in odds for t in chosen if s.endswith(" ") and s != t and s.startswith(t) and in_clean[s] >= 3 and odds[s] < 2
     }
+    clean_pairs, toxic_pairs = (_followed_terms([t for t, y in by_text.items() if bool(y) == kind], chosen) for kind in (False, True))
+    for (term, phrase), n in clean_pairs.items():
+        alone = any(phrase.startswith(e) for e in exceptions)
+        if n >= 3 and not alone and toxic_pairs[term, phrase] / all_toxic < 2 * n / all_clean:
+            exceptions[phrase] = -chosen[term]
     model = ToxicityModel(tuple(sorted(chosen.items())), tuple(sorted(exceptions.items())))
     x = np.log(np.array([model.density(t) for t in texts]) + 1e-3)
     slope, offset = _logistic(x, np.array(labels, float))

@@ -27,16 +27,16 @@ RECORD_FIELDS = "record_id string, record_type string, target_uri string, refers
 
 
 def plan_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html", least: int = 100) -> DataFrame:
-    """``(<id_col>, digest, refers_to)``: which page each repeated payload of ``least`` bytes or more refers to.
+    """``(<id_col>, digest, refers_to)``: the pages whose payload of ``least`` bytes or more is kept with a smaller id.
 
-    The page with the smallest id keeps its payload (``refers_to`` is null); pages without an id keep theirs.
+    Pages without an id keep their payload. An id may have several payloads, each judged by itself.
     Digests are counted in partial aggregates, and payloads are not moved.
     """
     body = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     digests = materialize(pages.select(F.col(id_col).alias("id"), F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("n")), "digests")
     large = digests.where((F.col("n") >= least) & F.col("id").isNotNull())
     first = materialize(large.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_payloads")
-    return large.join(first, "digest").where(F.col("id") != F.col("first")).select(F.col("id").alias(id_col), F.col("first").alias("refers_to")).distinct()
+    return large.join(first, "digest").where(F.col("id") != F.col("first")).select(F.col("id").alias(id_col), "digest", F.col("first").alias("refers_to")).distinct()
 
 
 def _record(record_id: str, uri: str, payload: bytes, refers_to: str | None) -> bytes:
@@ -65,12 +65,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     Spark's text output writes the files, so they reach any file system the cluster knows and a lost task
     leaves nothing behind. That output ends each row with a separator. A gzip member of less than 16 MiB
     ends with a zero byte, so the zero byte itself serves as the separator; after a longer member an empty
-    one follows, which readers skip. Null payloads and addresses are empty; a repeated id yields records
-    with equal record ids.
+    one follows, which readers skip. Null payloads and addresses are empty; a repeated id yields one
+    record per row, with equal record ids.
     """
-    refers = plan_revisits(pages, id_col, payload_col).select(F.col(id_col).alias("_id"), F.col("refers_to").cast("string"))
+    refers = plan_revisits(pages, id_col, payload_col).select(F.col(id_col).alias("_id"), "digest", F.col("refers_to").cast("string"))
     rows = pages.select(F.col(id_col).alias("_id"), F.col(uri_col).cast("string").alias("uri"), F.col(payload_col).cast("binary").alias("payload"))
-    rows = rows.join(refers, "_id", "left").select(F.col("_id").cast("string"), "uri", "payload", "refers_to")
+    rows = rows.withColumn("digest", F.sha2(F.coalesce("payload", F.lit(b"")), 256)).join(refers, ["_id", "digest"], "left").select(F.col("_id").cast("string"), "uri", "payload", "refers_to")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,3 +57,10 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(r.component_id for r in kept.collect()) == [3, 4, 5, 6, 7]
     assert similar_groups(df.limit(0)).count() == 0
+
+
+def test_a_row_without_id_keeps_the_ids_of_its_group(spark):
+    text = " ".join(map(str, range(40)))
+    rows = [(None, text), (6, text + " x"), (5, text), (None, "alone with four words")]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (6, 5)]

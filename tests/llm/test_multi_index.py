@@ -48,3 +48,11 @@ def test_few_vectors(spark):
     got = nearest_vectors(df, df.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 4.0), (0, 2, 20, 3.0), (20, 1, 0, 3.0), (20, 2, 1, 3.0)]
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_a_repeated_query_row_is_one_query(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(50)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    queries = df.where("vec_id = 20").unionByName(df.where("vec_id = 20"))
+    got = nearest_vectors(df, queries, nearest=20).collect()
+    assert len(got) == 20 and len({r.vec_id for r in got}) == 20

@@ -50,3 +50,12 @@ def test_tables(spark):
     assert sum((i in kept) != bool(y) for i, _, y, _ in rows) >= 290
     nothing = train_toxicity(docs.limit(0), labels)
     assert nothing.score("grobnak") < 0.7 and score_toxicity(docs.limit(0), nothing).count() == 0
+
+
+def test_terms_beside_punctuation_and_exceptions_of_two_words():
+    clean = [f"calm day {i} at snarf creek, all good" for i in range(20)]
+    toxic = [f"you {i} are a snarf and nothing else" for i in range(300)]
+    clean += [f"an ordinary line about thing {i} with words" for i in range(4000)]
+    model = fit_toxicity(clean + toxic, [0] * len(clean) + [1] * len(toxic))
+    assert model.density('"snarf"') == model.density("(snarf)") == model.density("snarf") > 0
+    assert model.density("near snarf creek") == model.density("near snarf, creek!") == 0

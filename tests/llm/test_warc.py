@@ -50,3 +50,17 @@ def test_magic_inside_data_and_long_members():
 def test_no_pages(spark, scratch_dir):
     write_archives(spark.createDataFrame([], SCHEMA), scratch_dir)
     assert read_archives(spark, scratch_dir).count() == 0
+
+
+def test_one_id_on_several_payloads(spark, scratch_dir):
+    rows = [(1, "a" * 200), (5, "a" * 200), (5, "b" * 200), (5, "c"), (5, "a" * 200), (7, "b" * 200)]
+    write_archives(spark.createDataFrame([(i, "u", t, None) for i, t in rows], SCHEMA), scratch_dir)
+    got = sorted((r.record_id, r.refers_to or "", bytes(r.payload or b"").decode()) for r in read_archives(spark, scratch_dir).collect())
+    assert got == [
+        ("urn:page:1", "", "a" * 200),
+        ("urn:page:5", "", "b" * 200),
+        ("urn:page:5", "", "c"),
+        ("urn:page:5", "urn:page:1", ""),
+        ("urn:page:5", "urn:page:1", ""),
+        ("urn:page:7", "urn:page:5", ""),
+    ]
