@@ -1,16 +1,18 @@
 """Personal data in texts: exact patterns, and a skip-chain conditional random field over what they leave.
 
-Patterns find mail and network addresses, card and phone numbers. The field then looks at the tokens with
-digits or an at-sign that no pattern claimed. Neighbours in the text are linked, and so are distant tokens
-that repeat or resemble each other, such as a phone number written once in full and once without its
-country code. Loopy message passing over these links makes the labels of an entity consistent across the
-document. Pattern matches are fixed evidence: the field adds spans and never removes one.
+Patterns find mail and network addresses, card and phone numbers. A pattern takes the longest match, so it
+misses a number that runs into the next one, or an address in another script. The field then labels the
+tokens with digits or an at-sign that no pattern claimed, by their parts, the words beside them and the labels
+around them. Tokens that follow each other are linked, and so are distant ones that repeat or resemble each
+other, such as a phone number written once in full and once without its country code. Loopy message passing
+over these links makes the labels of an entity consistent across the document. Pattern matches are fixed
+evidence: the field adds spans and never removes one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +30,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_LETTERS = re.compile(r"[^\W0-9_]+")
+_TOKEN = re.compile(r"\S+")
+_EDGES = ".,;:!?#$%&|\"'()[]<>="
+
+# Labels of the field: none, then the first and the further tokens of each kind.
+LABELS = 1 + 2 * len(KINDS)
+SAME_KIND = np.equal.outer((np.arange(LABELS) + 1) // 2, (np.arange(LABELS) + 1) // 2).astype(float)
+# Log-odds with which like tokens are taken to agree before any evidence.
+AGREE = 2.0
 
 Span = tuple[str, int, int]
 
@@ -75,6 +86,21 @@ def _shape(token: str) -> str:
     return f"{min(n, 20)}{'a' if any(c.isalpha() for c in token) else ''}{signs}"
 
 
+def _check(token: str) -> str:
+    """What the number in a token could be by its own rules: a card by its check digit, an address by its parts."""
+    digits = token.replace("-", "")
+    if digits.isascii() and digits.isdigit():
+        return "card" if 13 <= len(digits) <= 19 and _luhn(digits) else "number"
+    return "ip" if _IP.fullmatch(token) and all(len(p) <= 3 and int(p) <= 255 for p in token.split(".")) else "other"
+
+
+def _features(token: str, before: str, after: str) -> tuple[str, ...]:
+    """What the field knows of a token: its parts, and the words beside it."""
+    form = _LETTERS.sub("a", _DIGIT.sub("9", token))
+    word = lambda w: _DIGIT.sub("9", w.strip(_EDGES)).casefold()
+    return f"shape {_shape(token)}", f"form {form}", f"check {_check(token)}", f"before {word(before)}", f"after {word(after)}"
+
+
 def _likeness(token: str) -> str | None:
     """Key that tokens of one entity share: the last seven digits, or a mail address's local part."""
     if "@" not in token and not any(c.isalpha() for c in token):
@@ -84,105 +110,190 @@ def _likeness(token: str) -> str | None:
     return local if len(local) >= 5 else None
 
 
-def _nodes(text: str, found: list[Span]) -> list[tuple[int, int, int]]:
-    """``(start, end, label)`` in text order: pattern matches (label 1 on) and unclaimed tokens with digits or @ (0)."""
+@dataclass(frozen=True)
+class TokenGraph:
+    """Tokens with digits or an at-sign, their labels by the patterns, and the links between them.
+
+    ``chain`` joins tokens that follow each other without a word between, ``skip`` each token with the last one like it.
+    """
+
+    places: list[tuple[int, int]]
+    labels: np.ndarray
+    features: list[tuple[str, ...]]
+    chain: np.ndarray
+    skip: np.ndarray
+
+
+def token_graph(text: str, found: list[Span]) -> TokenGraph | None:
+    """The graph of a text whose pattern matches are ``found``; None if it has no such token."""
     if "@" not in text and not _DIGIT.search(text):
-        return []  # most texts; neither kind of node is possible
-    nodes = [(s, e, KINDS.index(k) + 1) for k, s, e in found]
-    claimed = np.zeros(len(text) + 1, np.int32)
-    for s, e, _ in nodes:
-        claimed[s] += 1
-        claimed[e] -= 1
-    claimed = np.concatenate(([0], np.cumsum(np.cumsum(claimed) > 0)))
-    for m in re.finditer(r"\S+", text):
-        token = m[0].strip(".,;:!?#$%&|\"'()[]<>=")
-        if token and (_DIGIT.search(token) or "@" in token):
+        return None  # most texts
+    matches = sorted((start, end, KINDS.index(kind)) for kind, start, end in found)
+    places, labels, features, chain, skip = [], [], [], [], []
+    last: dict[str, int] = {}
+    before, at, near = "", 0, False
+    for m in _TOKEN.finditer(text):
+        token = m[0].strip(_EDGES)
+        chosen = bool(token) and ("@" in token or _DIGIT.search(token) is not None)
+        if chosen:
             start = m.start() + m[0].index(token)
-            if claimed[start] == claimed[start + len(token)]:
-                nodes.append((start, start + len(token), 0))
-    return sorted(nodes)
+            end = start + len(token)
+            while at < len(matches) and matches[at][1] <= start:
+                at += 1
+            label = 0
+            if at < len(matches) and matches[at][0] < end:
+                label = 2 * matches[at][2] + (1 if matches[at][0] >= start else 2)
+            here, after = len(places), _TOKEN.search(text, m.end())
+            if near:
+                chain.append((here - 1, here))
+            key = _likeness(token)
+            if key is not None:
+                if key in last:
+                    skip.append((last[key], here))
+                last[key] = here
+            places.append((start, end))
+            labels.append(label)
+            features.append(_features(token, before, after[0] if after else ""))
+        before, near = m[0], chosen
+    pairs = lambda links: np.array(links, np.int64).reshape(-1, 2)
+    return TokenGraph(places, np.array(labels, np.int64), features, pairs(chain), pairs(skip)) if places else None
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    y = np.exp(x - x.max(axis=1, keepdims=True))
+    return y / y.sum(axis=1, keepdims=True)
+
+
+@dataclass
+class Messages:
+    """Sum-product messages along both directions of all links at once; they can go on when potentials change."""
+
+    chain: np.ndarray
+    skip: np.ndarray
+
+    def __post_init__(self):
+        a, b = np.concatenate((self.chain, self.skip)).T
+        self.source, self.target = np.concatenate((a, b)), np.concatenate((b, a))
+        self.back = np.roll(np.arange(2 * len(a)), len(a))
+        self.values = np.zeros((2 * len(a), LABELS))
+        self.sent = np.full((2 * len(a), LABELS), 1 / LABELS)
+
+    def beliefs(self, own: np.ndarray, follow: np.ndarray, alike: np.ndarray, rounds: int) -> np.ndarray:
+        """Label probabilities after ``rounds`` rounds, or fewer if the messages settle."""
+        n, cut = len(self.chain) + len(self.skip), len(self.chain)
+        factors = ((0, cut, follow), (cut, n, alike), (n, n + cut, follow.T), (n + cut, 2 * n, alike.T))
+        total = self._total(own)
+        for _ in range(rounds if n else 0):
+            self.sent = _softmax(total[self.source] - self.values[self.back])
+            new = np.concatenate([self.sent[a:b] @ np.exp(factor) for a, b, factor in factors])
+            new = np.log(new / new.sum(axis=1, keepdims=True))
+            moved = np.abs(new - self.values).max()
+            self.values = new
+            total = self._total(own)
+            if moved < 1e-6:
+                break
+        return _softmax(total)
+
+    def _total(self, own: np.ndarray) -> np.ndarray:
+        total = own.copy()
+        np.add.at(total, self.target, self.values)
+        return total
+
+    def expected_pairs(self, skip: bool, potential: np.ndarray) -> np.ndarray:
+        """How often each pair of labels is expected on the links of one kind."""
+        n, cut = len(self.chain) + len(self.skip), len(self.chain)
+        part = slice(cut, n) if skip else slice(0, cut)
+        a, b, factor = self.sent[:n][part], self.sent[n:][part], np.exp(potential)
+        weight = ((a @ factor) * b).sum(axis=1, keepdims=True)
+        return factor * ((a / weight).T @ b)
 
 
 @dataclass(frozen=True)
 class EntityField:
-    """Log-potentials: of a label given a token's shape, and of equal labels on the two kinds of link."""
+    """Log-potentials: of labels given a token's features, of labels that follow each other, and of like tokens that agree."""
 
-    shapes: dict[str, tuple[float, ...]]
-    default: tuple[float, ...]
-    chain: float
-    skip: float
+    names: dict[str, int]
+    weights: np.ndarray
+    follow: np.ndarray
+    agree: float
 
-    def added_spans(self, text: str, found: list[Span], rounds: int = 8, least: float = 0.9) -> list[Span]:
+    def added_spans(self, text: str, found: list[Span], rounds: int = 30, least: float = 0.9) -> list[Span]:
         """Spans that the field labels with a probability of ``least``; pattern matches in the text are not needed."""
-        nodes = _nodes(text, found)
-        if all(label for _, _, label in nodes):
+        graph = token_graph(text, found)
+        if graph is None or graph.labels.all():
             return []
-        links = self._links(text, nodes)
-        own = np.array(
-            [
-                np.where(np.arange(5) == label, 0.0, -30.0) if label else self.shapes.get(_shape(text[s:e]), self.default)
-                for s, e, label in nodes
-            ]
-        )
-        belief = self._messages(own, links, rounds)
-        best = belief.argmax(axis=1)
-        return [
-            (KINDS[best[i] - 1], s, e) for i, (s, e, label) in enumerate(nodes) if not label and best[i] and belief[i, best[i]] >= least
-        ]
-
-    def _links(self, text: str, nodes: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
-        """Neighbours, and each token with the last one like it."""
-        links = [(i, i + 1, self.chain) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= 40]
-        last: dict[str, int] = {}
-        for i, (s, e, _) in enumerate(nodes):
-            key = _likeness(text[s:e])
-            if key is not None:
-                if key in last:
-                    links.append((last[key], i, self.skip))
-                last[key] = i
-        return links
-
-    @staticmethod
-    def _messages(own: np.ndarray, links: list[tuple[int, int, float]], rounds: int) -> np.ndarray:
-        """Label probabilities after some rounds of sum-product messages along all links at once."""
-        softmax = lambda x: (y := np.exp(x - x.max(axis=1, keepdims=True))) / y.sum(axis=1, keepdims=True)
-        if not links:
-            return softmax(own)
-        a, b, weight = (np.array(x) for x in zip(*links, strict=True))
-        source, target, back = np.concatenate((a, b)), np.concatenate((b, a)), np.roll(np.arange(2 * len(a)), len(a))
-        gain = np.exp(np.concatenate((weight, weight)))[:, None] - 1
-        messages = np.zeros((len(source), own.shape[1]))
-        total = own
-        for _ in range(rounds):
-            sent = softmax(total[source] - messages[back])
-            messages = np.log((1 + gain * sent) / (own.shape[1] + gain))
-            total = own.copy()
-            np.add.at(total, target, messages)
-        return softmax(total)
-
-
-def fit_field(texts: list[str]) -> EntityField:
-    """Estimate the potentials from texts in which the patterns label the tokens.
-
-    Shapes get the smoothed shares of the labels seen on them. A link's potential is the log-odds with
-    which the tokens that it joins agree, given that one of them is an entity.
+        own = self.weights[_numbered(graph.features, self.names)].sum(axis=1)
+        fixed = np.flatnonzero(graph.labels)
+        own[fixed] = np.where(np.arange(LABELS) == graph.labels[fixed, None], 0.0, -30.0)
+        belief = Messages(graph.chain, graph.skip).beliefs(own, self.follow, self.agree * SAME_KIND, rounds)
+        kinds = np.stack([belief[:, 0], *(belief[:, k] + belief[:, k + 1] for k in range(1, LABELS, 2))], axis=1)
+        best = kinds.argmax(axis=1)
+        sure = (graph.labels == 0) & (best > 0) & (kinds.max(axis=1) >= least)
+        inside = belief[np.arange(len(best)), 2 * best] > belief[np.arange(len(best)), 2 * best - 1]
+        follows = set(graph.chain[:, 1].tolist())
+        out: list[Span] = []
+        for i in np.flatnonzero(sure).tolist():
+            start, end = graph.places[i]
+            if inside[i] and i in follows and sure[i - 1] and best[i - 1] == best[i]:
+                start = out.pop()[1]
+            out.append((KINDS[best[i] - 1], start, end))
+        return out
+
+
+def _numbered(features: list[tuple[str, ...]], names: dict[str, int]) -> np.ndarray:
+    """Features as numbers; those that the field does not know are 0."""
+    return np.array([[names.get(f, 0) for f in token] for token in features], np.int64)
+
+
+def _decided(text: str, graph: TokenGraph) -> np.ndarray:
+    """Which tokens the patterns label: not those that a pattern took together with others and then dropped as a whole."""
+    decided = np.ones(len(graph.places), bool)
+    begin, end = np.array(graph.places).T
+    for pattern in (_CARD, _PHONE):
+        runs = np.array([m.span() for m in pattern.finditer(text) if " " in m[0]], np.int64).reshape(-1, 2)
+        if len(runs):
+            at = np.searchsorted(runs[:, 0], end) - 1
+            decided &= (graph.labels > 0) | (at < 0) | (runs[at, 1] <= begin)
+    return decided
+
+
+def fit_field(texts: list[str], steps: int = 200, rate: float = 0.1, prior: float = 0.1) -> EntityField:
+    """Fit the potentials by likelihood to texts in which the patterns label the tokens.
+
+    The gradient is the difference between what the labels show and what message passing expects. A normal
+    prior keeps the weights small; before any evidence, like tokens are taken to agree. Features seen
+    less than three times are left out.
     """
-    by_shape: dict[str, Counter] = defaultdict(Counter)
-    agree = {"chain": [1.0, 1.0], "skip": [1.0, 20.0]}  # before any evidence, like tokens are taken to agree
-    probe = EntityField({}, (0.0,) * 5, 0.0, 1.0)
-    for text in texts:
-        nodes = _nodes(text, pattern_spans(text))
-        for s, e, label in nodes:
-            by_shape[_shape(text[s:e])][label] += 1
-        for i, j, kind in probe._links(text, nodes):
-            if nodes[i][2] or nodes[j][2]:
-                agree["skip" if kind else "chain"][nodes[i][2] == nodes[j][2]] += 1
-    total = sum(by_shape.values(), Counter())
-    prior = np.array([total[k] + 1.0 for k in range(5)])
-    prior /= prior.sum()
-    shares = {s: tuple(np.log((np.array([c[k] for k in range(5)]) + 5 * prior) / (sum(c.values()) + 5)).tolist()) for s, c in by_shape.items()}
-    odds = {k: float(np.clip(np.log(4 * yes / no), 0.0, 12.0)) for k, (no, yes) in agree.items()}
-    return EntityField(shares, tuple(np.log(prior).tolist()), odds["chain"], odds["skip"])
+    graphs = [(g, _decided(text, g)) for text in texts if (g := token_graph(text, pattern_spans(text)))]
+    seen = Counter(f for g, decided in graphs for token, known in zip(g.features, decided, strict=True) if known for f in token)
+    names = {f: i for i, f in enumerate(sorted(f for f, n in seen.items() if n >= 3), 1)}
+    weights, follow, agree = np.zeros((len(names) + 1, LABELS)), np.zeros((LABELS, LABELS)), np.full((1, 1), AGREE)
+    if not graphs:
+        return EntityField(names, weights, follow, AGREE)
+    first = np.cumsum([0, *(len(g.labels) for g, _ in graphs)])
+    labels, features = np.concatenate([g.labels for g, _ in graphs]), np.concatenate([_numbered(g.features, names) for g, _ in graphs])
+    known = np.concatenate([decided for _, decided in graphs])
+    chain, skip = (np.concatenate([getattr(g, kind) + n for (g, _), n in zip(graphs, first, strict=False)]) for kind in ("chain", "skip"))
+    chain, skip = (links[known[links].all(axis=1)] for links in (chain, skip))
+    shown = np.zeros((LABELS, LABELS))
+    np.add.at(shown, (labels[chain[:, 0]], labels[chain[:, 1]]), 1)
+    agreeing = SAME_KIND[labels[skip[:, 0]], labels[skip[:, 1]]].sum()
+    messages, one_hot = Messages(chain, skip), np.eye(LABELS)[labels]
+    parts, means, squares = (weights, follow, agree), [0.0] * 3, [0.0] * 3
+    for step in range(1, steps + 1):
+        belief = messages.beliefs(weights[features].sum(axis=1), follow, agree * SAME_KIND, 2)
+        slope = np.zeros_like(weights)
+        np.add.at(slope, features.ravel(), np.repeat((one_hot - belief) * known[:, None], features.shape[1], axis=0))
+        slope[0] = 0.0  # unknown features say nothing
+        slopes = (
+            slope - prior * weights,
+            shown - messages.expected_pairs(False, follow) - prior * follow,
+            agreeing - (messages.expected_pairs(True, agree * SAME_KIND) * SAME_KIND).sum() - prior * (agree - AGREE),
+        )
+        for i, (part, g) in enumerate(zip(parts, slopes, strict=True)):  # steps of even size for rare and common features
+            means[i], squares[i] = 0.9 * means[i] + 0.1 * g, 0.99 * squares[i] + 0.01 * g**2
+            part += rate * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
+    return EntityField(names, weights, follow, float(agree[0, 0]))
 
 
 def train_field(docs: DataFrame, sample_rows: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> EntityField:

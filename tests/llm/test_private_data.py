@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
-from tessera.llm.private_data import find_private_data, fit_field, mask_private_data, pattern_spans
+import numpy as np
+
+from tessera.llm.private_data import LABELS, SAME_KIND, Messages, find_private_data, fit_field, mask_private_data, pattern_spans
 
 # All addresses and numbers here are made up for the tests.
 CARD = "4111 1111 1111 1111"
@@ -67,3 +70,48 @@ def test_field_needs_no_pattern_match_in_the_text(spark):
     assert found == {1: ([], [("email", 9, 31)]), 2: ([], [])}
     clean = {r.doc_id: r.text for r in mask_private_data(df, field).collect()}
     assert clean == {1: "Write to <email> today, or in 12 days.", 2: "In 12 days, not today."}
+
+
+def enumerated(own, chain, skip, follow, agree):
+    """Label probabilities, and expected label pairs on the chain, summed over every labelling."""
+    single, pairs, total = np.zeros(own.shape), np.zeros((LABELS, LABELS)), 0.0
+    for labels in itertools.product(range(LABELS), repeat=len(own)):
+        score = sum(own[i, y] for i, y in enumerate(labels))
+        score += sum(follow[labels[a], labels[b]] for a, b in chain) + sum(agree[labels[a], labels[b]] for a, b in skip)
+        weight = np.exp(score)
+        total += weight
+        for i, y in enumerate(labels):
+            single[i, y] += weight
+        for a, b in chain:
+            pairs[labels[a], labels[b]] += weight
+    return single / total, pairs / total
+
+
+def test_messages_against_enumeration():
+    rng = np.random.default_rng(2)
+    own, follow = rng.normal(size=(4, LABELS)), rng.normal(size=(LABELS, LABELS))
+    links = lambda pairs: np.array(pairs, np.int64).reshape(-1, 2)
+    for chain, skip, error in (([(0, 1), (1, 2)], [(0, 3)], 1e-5), ([], [], 1e-12), ([(0, 1), (1, 2), (2, 3)], [(0, 3)], 0.05)):  # the last has a loop
+        messages = Messages(links(chain), links(skip))
+        belief = messages.beliefs(own, follow, 1.5 * SAME_KIND, 100)
+        single, pairs = enumerated(own, chain, skip, follow, 1.5 * SAME_KIND)
+        assert np.abs(belief - single).max() < error
+        assert np.abs(messages.expected_pairs(False, follow) - pairs).max() < error
+
+
+def test_field_finds_numbers_that_run_into_each_other():
+    rng = random.Random(3)
+
+    def card(valid):
+        digits = [rng.randint(0, 9) for _ in range(15)]
+        check = -sum(sum(divmod(d * (2 - i % 2), 10)) for i, d in enumerate(digits)) % 10
+        return "".join(map(str, [*digits, check if valid else (check + 5) % 10]))
+
+    texts = made_up_texts() + [f"paid with {card(True)} today, parcel {card(False)} was sent from 10.2.{i}.7 on" for i in range(150)]
+    field = fit_field(texts)
+    good, other, bad = card(True), card(True), card(False)
+    text = f"Paid {good} {other} then. Call +1 (212) 555-7788 10.2.3.4 now. Parcel {bad} {good} left."
+    found = pattern_spans(text)
+    assert [k for k, _, _ in found] == ["ip"]
+    added = [(k, text[s:e]) for k, s, e in field.added_spans(text, found)]
+    assert added == [("card", good), ("card", other), ("phone", "+1 (212) 555-7788"), ("card", good)]
