@@ -25,6 +25,8 @@ from tessera.llm.tables import bounded_sample
 
 GROUP_ROWS = 8192
 QUERY_ROWS = 4096
+# Queries that a task scores at once; bounds the table of their scores.
+TOGETHER = 256
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -198,18 +200,37 @@ def _visits(index: MultiIndex, count: np.ndarray, rows: int):
     return visit
 
 
+def visited_scores(queries: np.ndarray, masks: list[bytes], vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the vectors of the cells that each visits, and minus infinity elsewhere.
+
+    ``cells`` is ascending; only visited cells are multiplied, each with the queries that visit it.
+    """
+    scores = np.full((len(queries), len(vectors)), -np.inf)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    ends, names = np.append(starts[1:], len(cells)), cells[starts]
+    visits = np.zeros((len(queries), len(names)), bool)
+    for i, mask in enumerate(masks):
+        base, bits = np.frombuffer(mask[:4], np.int32)[0], np.unpackbits(np.frombuffer(mask[4:], np.uint8))
+        held = (names >= base) & (names < base + len(bits))
+        visits[i, held] = bits[names[held] - base] > 0
+    for j, (a, b) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
+        asking = np.flatnonzero(visits[:, j])
+        if len(asking):
+            scores[asking, a:b] = queries[asking] @ vectors[a:b].T
+    return scores
+
+
 def _ranked(nearest: int):
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if asked.num_rows and held.num_rows:
-            order = np.argsort(held.column("id").to_numpy(), kind="stable")
+            order = np.lexsort((held.column("id").to_numpy(), held.column("cell").to_numpy()))
             ids, vectors, cells = held.column("id").to_numpy()[order], _matrix(held.column("v"))[order], held.column("cell").to_numpy()[order]
             names, queries, masks = asked.column("id").to_numpy(), _matrix(asked.column("v")), asked.column("cells").to_pylist()
-            for a in range(0, len(names), 64):
-                scores = queries[a : a + 64] @ vectors.T
-                for i, row in enumerate(scores, a):
-                    base, bits = np.frombuffer(masks[i][:4], np.int32)[0], np.unpackbits(np.frombuffer(masks[i][4:], np.uint8))
-                    row[(bits[np.clip(cells - base, 0, len(bits) - 1)] == 0) | (ids == names[i])] = -np.inf
+            for a in range(0, len(names), TOGETHER):
+                part = slice(a, a + TOGETHER)
+                for i, row in enumerate(visited_scores(queries[part], masks[part], vectors, cells), a):
+                    row[ids == names[i]] = -np.inf
                     least = np.partition(row, len(row) - nearest)[-nearest] if len(row) > nearest else -np.inf
                     # equal vectors may differ in the last bit here: score what is near the limit again, one way for all
                     near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least)) if np.isfinite(least) else True) & (row > -np.inf))

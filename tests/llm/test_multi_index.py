@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tessera.llm.multi_index import MultiIndex, nearest_vectors
+from tessera.llm.multi_index import MultiIndex, nearest_vectors, visited_scores
 
 
 def test_walk_is_ordered():
@@ -56,3 +56,14 @@ def test_a_repeated_query_row_is_one_query(spark):
     queries = df.where("vec_id = 20").unionByName(df.where("vec_id = 20"))
     got = nearest_vectors(df, queries, nearest=20).collect()
     assert len(got) == 20 and len({r.vec_id for r in got}) == 20
+
+
+def test_only_visited_cells_are_scored():
+    rng = np.random.default_rng(7)
+    vectors, queries, cells = rng.normal(size=(60, 6)), rng.normal(size=(9, 6)), np.sort(rng.integers(3, 20, 60))
+    chosen = rng.random((9, 17)) < 0.3
+    masks = [np.int32(3).tobytes() + np.packbits(row).tobytes() for row in chosen]
+    scores = visited_scores(queries, masks, vectors, cells)
+    visited = chosen[:, cells - 3]
+    assert np.array_equal(np.isfinite(scores), visited) and 0 < visited.sum() < visited.size / 2
+    assert np.allclose(scores[visited], (queries @ vectors.T)[visited])
