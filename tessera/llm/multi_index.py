@@ -25,7 +25,7 @@ from tessera.llm.tables import bounded_sample
 
 GROUP_ROWS = 8192
 QUERY_ROWS = 4096
-# Queries that a task scores at once; bounds the table of their scores.
+# Queries whose cells one task chooses, and that are scored at once; bounds the table of their scores.
 TOGETHER = 256
 
 
@@ -141,8 +141,9 @@ def nearest_vectors(
     share = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     grouped = placed.join(F.broadcast(edges), "cell").withColumn("part", F.floor((F.col("start") + F.floor(share * F.col("rows"))) / GROUP_ROWS).cast("int"))
     parts = int(-(-total // GROUP_ROWS))
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    visits = asked.mapInArrow(_visits(index, count, GROUP_ROWS), "id long, v array<double>, part int, cells binary")
+    questions = asked.count()
+    blocks = max(1, -(-questions // QUERY_ROWS))
+    visits = asked.repartition(max(1, -(-questions // TOGETHER)), "id").mapInArrow(_visits(index, count, GROUP_ROWS), "id long, v array<double>, part int, cells binary")
     visits = visits.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     held = grouped.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select("part", "block", "id", "v", "cell")
     tops = (
