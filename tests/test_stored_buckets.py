@@ -25,3 +25,20 @@ def test_core_numbers_of_a_long_path_with_a_dense_end(spark):
     edges = [(a, b) for a in range(5) for b in range(a)] + [(i, i + 1) for i in range(4, 12)]
     v, e = spark.range(14), spark.createDataFrame(edges, "src long, dst long")
     assert {r.id: r.core for r in structure.core_numbers(v, e).collect()} == {i: 4 if i < 5 else 1 if i < 13 else 0 for i in range(14)}
+
+
+def test_a_search_passes_on_only_new_roots(spark, monkeypatch):
+    added = []
+
+    def recorded(stored, rows):
+        before, out = stored.count(), extend(stored, rows)
+        added.append(out.count() - before)
+        return out
+
+    monkeypatch.setattr(structure, "extend", recorded)
+    # a hub linked both ways with 30 vertices, and a way through four more that comes back to it
+    edges = [(50, i) for i in range(30)] + [(i, 50) for i in range(30)] + [(50, 60), (60, 61), (61, 62), (62, 63), (63, 50)]
+    v, e = spark.range(64), spark.createDataFrame(edges, "src long, dst long")
+    got = {r.id: r.component for r in structure.strong_components(v, e).collect()}
+    assert got == {i: 0 if i < 30 or i == 50 or i >= 60 else i for i in range(64)}
+    assert sum(added) <= 2 * 35 + 10  # each vertex hears of the hub once in either direction
