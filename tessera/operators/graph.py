@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import materialize, release
+from tessera.functions.plans import arrange, materialize, release
 from tessera.session import fresh_dir, shared_root
 
 
@@ -141,13 +141,15 @@ def page_rank(
     self-links count; what vertices without outgoing edges hold is dealt to all vertices equally. That
     share is the same for all vertices, as is the undamped part, so it only scales the solution: the rounds
     leave it out, and the settled ranks are scaled to sum to 1. Every ``stored_every`` rounds are one plan
-    whose result is stored. Rounds go on until no rank changes by more than the share ``tolerance``; ranks
+    whose result is stored. The edges are stored in buckets by their start, so that a round neither shuffles nor
+    sorts them. Rounds go on until no rank changes by more than the share ``tolerance``; ranks
     that have not settled after ``max_rounds`` raise an error. An empty graph gives no rows.
     """
-    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("leaving"))
+    by_start = edges.repartition("src")
+    links = by_start.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    leaving = by_start.groupBy("src").agg(F.count(F.lit(1)).alias("leaving"))
     share = F.lit(damping) * F.col("links") / F.col("leaving")
-    shares = materialize(links.join(leaving, "src").select("src", "dst", share.alias("share")), "shares")
+    shares = arrange(links.join(leaving, "src").select("src", "dst", share.alias("share")), "src", "shares")
     ids = materialize(vertices.select("id").distinct(), "vertices")
     ranks, rounds = ids.select("id", F.lit(1 / (1 - damping)).alias("rank")), 0  # their mean if every vertex has outgoing edges
     while rounds < max_rounds:
@@ -168,5 +170,5 @@ def page_rank(
 
 def _passed_ranks(ranks: DataFrame, shares: DataFrame, ids: DataFrame) -> DataFrame:
     """One round: each vertex gets 1 and what the edges to it pass on, in a single aggregate."""
-    passed = shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("part"))
+    passed = shares.join(ranks.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src").select(F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("part"))
     return passed.unionByName(ids.select("id", F.lit(1.0).alias("part"))).groupBy("id").agg(F.sum("part").alias("rank"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tessera.functions.plans import arrange, extend, release
-from tessera.operators import structure
+from tessera.operators import graph, structure
 
 
 def exchanges(df) -> int:
@@ -42,3 +42,11 @@ def test_a_search_passes_on_only_new_roots(spark, monkeypatch):
     got = {r.id: r.component for r in structure.strong_components(v, e).collect()}
     assert got == {i: 0 if i < 30 or i == 50 or i >= 60 else i for i in range(64)}
     assert sum(added) <= 2 * 35 + 10  # each vertex hears of the hub once in either direction
+
+
+def test_a_round_of_page_rank_leaves_the_links_in_place(spark):
+    shares = arrange(spark.range(100).selectExpr("id % 10 AS src", "id % 7 AS dst", "0.05D AS share").repartition("src"), "src", "shares")
+    ranks = spark.range(10).selectExpr("id", "1.0D AS rank")
+    plan = graph._passed_ranks(ranks, shares, ranks.select("id"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    release(shares)
