@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tessera.operators import structure
+from tessera.operators import distinct, structure
 from tessera.operators.graph import NotConvergedError
 from tessera.plans import graphs, links
 
@@ -105,3 +106,30 @@ def test_reach_of_the_link_table(spark, sf0001):
     out, got = successors(ids, edges), pairs(graphs.page_reach_job(spark, sf0001))
     errors = sorted(abs(got[i] / len(within(out, i, 3)) - 1) for i in ids)
     assert errors[int(0.95 * len(errors))] <= 0.1 and errors[-1] <= 0.3
+
+
+@pytest.mark.parametrize("n", [1, 192, 193, 1000, 30_000, 1_000_000])
+def test_a_sketch_is_small_and_merges_to_the_same_size(n):
+    ids = distinct.hashes(np.arange(n) * 64 - 5)
+    few, many = distinct.union(ids, [], 11)
+    assert distinct.size(few, many) == (n if n <= 192 else pytest.approx(n, rel=0.08))
+    assert len(few.tobytes() if many is None else distinct.deflate(many)) <= 1000
+    if many is not None:
+        assert (distinct.inflate(distinct.deflate(many)) == many).all()
+        halves = [distinct.union(part, [], 11)[1] for part in (ids[: n // 2 + 100], ids[n // 3 :]) if len(part) > 192]
+        assert distinct.size(*distinct.union(ids, halves, 11)) == distinct.size(None, many)
+
+
+def test_a_sketch_goes_once_to_each_block_of_readers(spark, monkeypatch):
+    sent, real = [], structure._sent
+
+    def recorded(sketches):
+        sent.append(real(sketches).count())
+        return real(sketches)
+
+    monkeypatch.setattr(structure, "_sent", recorded)
+    # 3000 vertices link to a hub, which links to 200 others
+    v, e = spark.range(3201), spark.range(1, 3201).selectExpr("IF(id <= 3000, id, 0) AS src", "IF(id <= 3000, 0, id) AS dst")
+    got = pairs(structure.reach(v, e, 3))
+    assert got == {i: 1 if i > 3000 else pytest.approx(201 if i == 0 else 202, rel=0.1) for i in range(3201)}
+    assert len(sent) == 2 and max(sent) <= structure.BLOCKS + 200
