op5_ngram_jaccard: compare the histograms of a tile in one step

Symptom: Most tiles of the similarity join hold a few documents, yet each cost Python 2 ms or more.
Evidence: The histograms were compared bin by bin, 512 small numpy steps for any tile of more than two sets. On 0.51 GB of documents the tasks of this stage took 80 s, more than those of any other stage.
Fix: All bins of a tile's histograms are compared at once, about 1 MB at a time, and each pair of sets once instead of twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 767 -> 624 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 9164 -> 4190 s, shuffle 28.51 -> 28.51 GB, spill 0.00 -> 0.00 GB, read 23.18 -> 23.18 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 621 -> 481 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -36,6 +36,8 @@ TILE_ROWS = 2000
 TILE_GRAMS = 3_000_000
 # Terms of the product that are summed at once.
 MOST_TERMS = 500_000
+# Bins that the histograms of a tile compare at once.
+MOST_BINS = 1 << 20
 
 
 def gram_sets(text: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +128,15 @@ def _connect(group: np.ndarray, i: int, others: np.ndarray, links: list[tuple[in
 def _near(sizes: np.ndarray, bins: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect the sets of a tile whose sizes and histograms allow the similarity."""
     group, links = np.arange(len(sizes)), []
-    full, columns = (bins == 255).any(axis=1), np.ascontiguousarray(bins.T)
-    for a in range(0, len(sizes), 64):
-        some = slice(a, a + 64)
-        most = np.zeros((len(sizes[some]), len(sizes)), np.int32)
-        for k in range(BINS):
-            most += np.minimum(columns[k, some][:, None], columns[k][None, :])
-        most = np.where(full[None, :], np.minimum(sizes[some][:, None], sizes[None, :]), most)
-        close = 100 * most >= percent * (sizes[some][:, None] + sizes[None, :] - most)
+    full = (bins == 255).any(axis=1)
+    step = max(1, MOST_BINS // bins.size)
+    for a in range(0, len(sizes), step):
+        some, rest = slice(a, a + step), slice(a, None)  # earlier sets have met these already
+        most = np.minimum(bins[some, None], bins[None, rest]).sum(axis=2, dtype=np.int32)
+        most = np.where(full[None, rest], np.minimum(sizes[some, None], sizes[None, rest]), most)
+        close = 100 * most >= percent * (sizes[some, None] + sizes[None, rest] - most)
         for i, row in enumerate(close, a):
-            _connect(group, i, np.flatnonzero(row), links)
+            _connect(group, i, a + np.flatnonzero(row), links)
     return links
 
 

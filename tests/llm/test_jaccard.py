@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from tessera.llm import jaccard
 from tessera.llm.jaccard import keep_one_of_each, similar_groups
 
 
@@ -64,3 +66,20 @@ def test_a_row_without_id_keeps_the_ids_of_its_group(spark):
     rows = [(None, text), (6, text + " x"), (5, text), (None, "alone with four words")]
     got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (6, 5)]
+
+
+@pytest.mark.parametrize("most_bins", [1, 5000, 1 << 20])
+def test_histograms_connect_the_sets_that_may_be_similar(monkeypatch, most_bins):
+    monkeypatch.setattr(jaccard, "MOST_BINS", most_bins)
+    draw = np.random.default_rng(3)
+    counts = np.repeat(draw.poisson(0.6, (12, jaccard.BINS)), 4, axis=0) + draw.poisson(0.04, (48, jaccard.BINS))
+    counts[5:9, 7] = 255, 300, 400, 9  # a full bin says nothing about an overlap
+    sizes, bins = counts.sum(axis=1), np.minimum(counts, 255).astype(np.uint8)
+    group = list(range(48))
+    for i in range(48):
+        for j in range(i):
+            most = min(sizes[i], sizes[j]) if 255 in bins[i] and 255 in bins[j] else np.minimum(counts[i], counts[j]).sum()
+            if 100 * most >= 85 * (sizes[i] + sizes[j] - most):
+                group = [group[i] if g == group[j] else g for g in group]
+    links = jaccard._near(sizes, bins, 85)
+    assert len(links) == 48 - len(set(group)) and all(group[i] == group[j] for i, j in links)
