wide_table_values_on_receipt: split only busy cells by day

Symptom: Looking up what a cell held when a put arrived moved the put log through four more shuffles after its validation.
Evidence: On ten times the put log of sf0.1 the query wrote 385 MB of shuffle and read 470 MB. The validation ran twice, and nearly every cell had its writes split by day and the days joined back, though only cells written all the time need that.
Fix: The accepted writes are stored once. Only a cell with more than one in 10,000 of all writes is split by day, so at most 10,000 cell hashes are ever broadcast; the writes of any other cell are compared in one group.
Effect: at 1 GB of input CPU 776 -> 630 s, shuffle 3.88 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 1.41 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2737 -> 2454 s, shuffle 23.89 -> 13.95 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 8.67 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 779 -> 596 s, shuffle 3.62 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 1.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -24,11 +24,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.plans import bounded_broadcast, number_rows
+from tessera.functions.plans import bounded_broadcast, materialize, number_rows
 
 FAMILIES_PROPERTY = "tessera.families"
 CELL_COLUMNS = "row_key STRING, qualifier STRING, value STRING, put_ts TIMESTAMP, put_id BIGINT, family STRING"
 CELL_ORDER = ["row_key", "qualifier", "value", "put_ts", "put_id", "family"]
+BUSY_SHARE = 10_000  # a cell with more than this part of all writes has its history split by days
 REASONS = ("undeclared_family", "null_value", "conflicting_values")
 
 
@@ -303,21 +304,31 @@ def values_on_receipt(writes: DataFrame) -> DataFrame:
     """``writes`` with what each one's cell held when it was received: ``held_value, held_put_ts, held_put_id``.
 
     That is the latest put (by ``put_ts``, then id) among the writes to the cell with an earlier ``received_at``; null
-    if there is none. Writes received at one instant do not see each other.
+    if there is none. Writes received at one instant do not see each other. Writes without a full cell or a
+    time are left out, but those without a time count as earlier than all others.
 
-    A cell's writes are compared within each day of receipt, and the days by their latest puts alone, so the history
-    of a cell that is written all the time is spread over tasks by days.
+    The writes of a busy cell are compared within each day of receipt, and the days by their latest puts alone, so the
+    history of a cell that is written all the time is spread over tasks by days.
     """
-    cell, day = ["table_name", "row_key", "family", "qualifier"], F.to_date("received_at").alias("_day")
+    cell = ["table_name", "row_key", "family", "qualifier"]
     put = F.struct("put_ts", "put_id", "value")
-    days = writes.groupBy(*cell, day).agg(F.max(put).alias("_put"))
+    stored = materialize(writes.dropna(subset=cell), "writes")
+    dealt = stored.withColumn("_code", F.xxhash64(*cell)).join(F.broadcast(_busy_cells(stored, cell)), "_code", "left")
+    dealt = dealt.select(*writes.columns, "_busy", F.when(F.col("_busy"), F.to_date("received_at")).alias("_day"))
+    days = dealt.where("_busy").groupBy(*cell, "_day").agg(F.max(put).alias("_put"))
     earlier_days = Window.partitionBy(*cell).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(*cell, "_day", F.max("_put").over(earlier_days).alias("_before"))
     earlier_today = Window.partitionBy(*cell, "_day").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
-    today = writes.withColumn("_day", day).withColumn("_today", F.max(put).over(earlier_today))
+    today = dealt.withColumn("_today", F.max(put).over(earlier_today))
     # greatest() passes over nulls
-    held = today.join(days, [*cell, "_day"]).withColumn("_held", F.greatest("_today", "_before"))
-    return held.select(*writes.columns, *[F.col(f"_held.{c}").alias(f"held_{c}") for c in ("value", "put_ts", "put_id")])
+    held = today.join(days, [*cell, "_day"], "left").withColumn("_held", F.greatest("_today", "_before"))
+    return held.where("received_at IS NOT NULL").select(*writes.columns, *[F.col(f"_held.{c}").alias(f"held_{c}") for c in ("value", "put_ts", "put_id")])
+
+
+def _busy_cells(writes: DataFrame, cell: list[str]) -> DataFrame:
+    """``(_code, _busy)``: hashes of the cells with more than one in ``BUSY_SHARE`` of all writes, so fewer than that many."""
+    counts = writes.groupBy(F.xxhash64(*cell).alias("_code")).agg(F.count(F.lit(1)).alias("writes"))
+    return counts.where(F.col("writes") > writes.count() // BUSY_SHARE).select("_code", F.lit(True).alias("_busy"))
 
 
 def snapshot(spark: SparkSession, database: str, name: str) -> DataFrame:

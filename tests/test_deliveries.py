@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import widetable as wt
@@ -52,3 +54,20 @@ def test_values_on_receipt_over_days(spark):
     table = spark.createDataFrame([(i, "t", "k", "f", "q", *rest) for i, *rest in puts], "put_id long, table_name string, row_key string, family string, qualifier string, value string, put_ts timestamp, received_at timestamp")
     held = {r.put_id: (r.held_value, r.held_put_id) for r in wt.values_on_receipt(table).collect()}
     assert held == {1: (None, None), 2: ("a", 1), 3: ("b", 2), 4: ("b", 2), 5: ("b", 2)}
+
+
+@pytest.mark.parametrize("share", [1, 4, 10**9])  # no busy cell, one, and all of them
+def test_values_on_receipt_of_busy_and_quiet_cells(spark, monkeypatch, share):
+    monkeypatch.setattr(wt, "BUSY_SHARE", share)
+    draw = random.Random(5)
+    at = lambda h: START + timedelta(hours=h)
+    rows = [(i, "t", draw.choice(["hot", "hot", "hot", "a", "b", "c", ""]), "f", "q", draw.choice("xyz"), at(draw.randrange(90)), at(draw.randrange(90))) for i in range(120)]
+    odd = [(200, "t", None, "f", "q", "x", at(1), at(1)), (201, "t", "a", "f", "q", "x", at(50), None), (202, "t", "b", "f", "q", None, at(95), at(2))]
+    columns = "put_id long, table_name string, row_key string, family string, qualifier string, value string, put_ts timestamp, received_at timestamp"
+    got = wt.values_on_receipt(spark.createDataFrame(rows + odd, columns))
+    want = {}
+    for r in rows + odd[2:]:
+        earlier = [(o[6], o[0], o[5]) for o in rows + odd if o[2] == r[2] and (o[7] is None or o[7] < r[7])]
+        want[r[0]] = max(earlier, default=(None, None, None), key=lambda h: h[:2])
+    assert {r.put_id: (r.held_put_ts, r.held_put_id, r.held_value) for r in got.collect()} == want
+    assert "ExistingRDD" not in got._jdf.queryExecution().executedPlan().toString()  # the writes are worked out once
