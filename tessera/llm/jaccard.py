op5_ngram_jaccard: sort the n-grams of each text by themselves

Symptom: Hashing the n-grams of the documents took most of the Python time of the similarity join.
Evidence: In a profile of 33 MB of text, sorting took over half of that step: all n-grams of about 1 MB of texts were sorted together by text and hash, and then again by text, frequency and hash.
Fix: Each text's n-grams are sorted in place, and the second sort keeps their order instead of comparing hashes again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 767 -> 624 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 9164 -> 4190 s, shuffle 28.51 -> 28.51 GB, spill 0.00 -> 0.00 GB, read 23.18 -> 23.18 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 621 -> 481 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -54,8 +54,9 @@ def gram_sets(text: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[row]
     size = np.minimum(lengths, n)[row]
     grams = mix(PrefixHash(words).ranges(at, size) + size.astype(np.uint64)) if len(row) else np.zeros(0, np.uint64)
-    order = np.lexsort((grams, row))
-    row, grams = row[order], grams[order]
+    ends = np.cumsum(counts)
+    for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True):
+        grams[start:end].sort()  # short runs by themselves sort faster than all of them by row and hash
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (grams[1:] != grams[:-1])
     return grams[new], np.searchsorted(row[new], np.arange(len(lengths) + 1))
@@ -98,7 +99,7 @@ def _signatures(levels: np.ndarray, n: int, percent: int):
                 whole = PrefixHash(grams).ranges(bounds[:-1], sizes)
                 bins = np.bincount(row * BINS + (grams >> np.uint64(55)).astype(np.int64), minlength=len(sizes) * BINS)
                 level = levels[(grams % np.uint64(BUCKETS)).astype(np.int64)]
-                order = np.lexsort((grams, level, row))
+                order = np.lexsort((level, row))  # stable, and the n-grams of a row are in order
                 first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
                 keep = np.arange(len(row)) - bounds[row] < first[row]
                 ends = np.concatenate(([0], np.cumsum(first))).astype(np.int32)

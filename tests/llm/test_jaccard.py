@@ -83,3 +83,12 @@ def test_histograms_connect_the_sets_that_may_be_similar(monkeypatch, most_bins)
                 group = [group[i] if g == group[j] else g for g in group]
     links = jaccard._near(sizes, bins, 85)
     assert len(links) == 48 - len(set(group)) and all(group[i] == group[j] for i, j in links)
+
+
+def test_gram_sets_are_sorted_and_distinct_in_each_text():
+    texts = [b"", b"a b a b a b a b", b"one two", b" \n ", b"One  TWO", " ".join(map(str, range(300))).encode()]
+    bounds = np.cumsum([0, *map(len, texts)])
+    grams, ends = jaccard.gram_sets(np.frombuffer(b"".join(texts), np.uint8), bounds, 4)
+    sets = [grams[a:b].tolist() for a, b in zip(ends, ends[1:])]
+    assert [len(s) for s in sets] == [0, 2, 1, 0, 1, 297]
+    assert all(s == sorted(set(s)) for s in sets) and sets[2] == sets[4]
